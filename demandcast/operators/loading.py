@@ -221,8 +221,9 @@ def classify_events(
     # Per batch: greatest event time among its first-valid rows.
     contrib = first.groupBy(F.col("_first.b1").alias("batch_id")).agg(F.max("_fts").alias("_m"))
     w0 = ts_lit(start_watermark)
+    # A batch that loads nothing leaves the mark alone (``least`` would skip the NULL).
     marks = batches.join(contrib, "batch_id", "left").withColumn(
-        "_step", F.least(F.col("_m"), F.col("batch_last_landed"))
+        "_step", F.when(F.col("_m").isNotNull(), F.least(F.col("_m"), F.col("batch_last_landed")))
     )
     win = batch_order_window()
     marks = marks.withColumn(

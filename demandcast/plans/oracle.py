@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from demandcast.plans.load_sql import LOAD_SQL
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    """Every query's reference SQL, keyed by query name."""
+    out: dict[str, str] = {}
+    out.update(LOAD_SQL)
+    return out
