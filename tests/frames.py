@@ -38,7 +38,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return v.isoformat() + "T00:00:00"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     try:
