@@ -99,10 +99,13 @@ def interpolate_gaps(grid: DataFrame, limit: int = 3, entity: str = "entity", ts
     up to ``limit`` trailing NULLs repeat the last known value.
     """
     w = Window.partitionBy(entity).orderBy(ts)
+    # Both neighbours come from running frames (one per sort direction): a frame
+    # reaching to the partition's end would be re-evaluated per row.
+    back = Window.partitionBy(entity).orderBy(F.col(ts).desc())
     known = F.when(F.col(value).isNotNull(), F.struct(F.col("_rn").alias("rn"), F.col(value).alias("v")))
     df = grid.withColumn("_rn", F.row_number().over(w))
     df = df.withColumn("_prev", F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    df = df.withColumn("_next", F.first(known, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
+    df = df.withColumn("_next", F.last(known, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)))
     k = F.col("_rn") - F.col("_prev.rn")
     g = F.col("_next.rn") - F.col("_prev.rn") - 1
     a, b = F.col("_prev.v"), F.col("_next.v")
