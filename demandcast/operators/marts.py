@@ -64,17 +64,20 @@ def stage_admissions(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def stage_er_visits(fact: DataFrame) -> DataFrame:
-    """ER visits with the wait capped at 1,440 minutes (decimal(7,1))."""
-    return fact.withColumn(
-        "wait_minutes",
-        F.least(F.col("wait_minutes"), F.lit(config.WAIT_CAP_MINUTES).cast("decimal(7,1)")).cast("decimal(7,1)"),
-    )
+    """ER visits with the wait capped at 1,440 minutes (decimal(7,1)); NULL stays NULL.
+
+    ``least`` skips NULLs, so the cap is applied only to known waits.
+    """
+    w = F.col("wait_minutes")
+    cap = F.lit(config.WAIT_CAP_MINUTES).cast("decimal(7,1)")
+    return fact.withColumn("wait_minutes", F.when(w.isNotNull(), F.least(w, cap)).cast("decimal(7,1)"))
 
 
 def stage_utilization(snapshots: DataFrame) -> DataFrame:
     """Snapshots with beds; occupied beds capped at total beds."""
+    occ = F.col("beds_occupied")
     return snapshots.where(F.col("beds_total") > 0).withColumn(
-        "beds_occupied", F.least(F.col("beds_occupied"), F.col("beds_total"))
+        "beds_occupied", F.when(occ.isNotNull(), F.least(occ, F.col("beds_total")))
     )
 
 

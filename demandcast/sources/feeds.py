@@ -76,7 +76,7 @@ EVENT_FEEDS: dict[str, str] = {
 
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a feed as a ``StructType``."""
-    return T._parse_datatype_string(FEED_SCHEMAS[name])  # type: ignore[attr-defined]
+    return T.StructType.fromDDL(FEED_SCHEMAS[name])
 
 
 def feed_path(base: str, name: str) -> str:
