@@ -25,7 +25,7 @@ from demandcast.plans.registers import patient_key
 from demandcast.plans.warehouse import Warehouse
 from demandcast.session import new_run_dir
 from demandcast.sources import storage
-from demandcast.sources.feeds import FEED_SCHEMAS, read_feed, schema_of
+from demandcast.sources.feeds import read_feed, schema_of
 
 UTC = dt.timezone.utc
 

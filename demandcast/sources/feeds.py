@@ -66,14 +66,6 @@ FEED_SCHEMAS: dict[str, str] = {
     ),
 }
 
-#: Event feeds: (event-time column, record id column).
-EVENT_FEEDS: dict[str, str] = {
-    "admissions": "admit_ts",
-    "er_visits": "arrival_ts",
-    "dispatch": "dispatch_ts",
-}
-
-
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a feed as a ``StructType``."""
     return T.StructType.fromDDL(FEED_SCHEMAS[name])

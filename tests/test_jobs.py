@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from demandcast.plans import ingest, jobs, loads, reporting, series
+from demandcast.plans import ingest, jobs, loads, reporting
 from demandcast.session import new_run_dir
 from demandcast.sources import storage
 from demandcast.sources.feeds import read_feed

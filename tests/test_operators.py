@@ -208,3 +208,20 @@ def test_scope_rows_roles(spark):
     assert ids(privacy.scope_rows(fact, dim, "dispatch_ts", "analyst", None)) == ["a"]
     assert ids(privacy.scope_rows(fact, dim, "dispatch_ts", "viewer", "north")) == []
     assert ids(privacy.scope_rows(fact, dim, "dispatch_ts", "admin", None)) == ["a", "b"]
+
+
+def test_type1_upsert_keeps_keys_and_absent_rows(spark):
+    dim = spark.createDataFrame([(11, "J44", "old", "X"), (12, "I21", "heart", "IX")],
+                                "diagnosis_key long, icd10_code string, description string, chapter string")
+    batch = spark.createDataFrame([("J44", "new", "X"), ("K35", "appendix", "XI")],
+                                  "icd10_code string, description string, chapter string")
+    out = {r.icd10_code: r for r in dims.scd1_upsert(dim, batch, "icd10_code", "diagnosis_key").collect()}
+    assert out["J44"].diagnosis_key == 11 and out["J44"].description == "new"
+    assert out["I21"].description == "heart" and out["K35"].diagnosis_key is not None
+
+
+def test_insert_only_never_updates(spark):
+    dim = spark.createDataFrame([("p1", "F")], "patient_pseudo_id string, sex string")
+    batch = spark.createDataFrame([("p1", "M"), ("p2", "O"), ("p2", "O")], "patient_pseudo_id string, sex string")
+    out = dims.insert_new(dim, batch.dropDuplicates(["patient_pseudo_id"]), "patient_pseudo_id")
+    assert sorted(map(tuple, out.collect())) == [("p1", "F"), ("p2", "O")]
