@@ -408,3 +408,9 @@ def warehouse_jdbc_export(spark: SparkSession, base: str, url: str | None = None
     back = storage.read_jdbc(spark, url, "ER_VISIT_FACT", "TIME_KEY", lo, hi + 1, 8,
                              properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     return back.select([F.col(c).alias(c.lower()) for c in back.columns])
+
+
+def retract_batch_from(spark: SparkSession, warehouse: str, batch_id: str) -> list[str]:
+    """Remove one landing batch from the stored ER visit fact, rewriting only its months."""
+    path = os.path.join(warehouse, loading.FACT_TABLES["er_visits"])
+    return storage.remove_rows_by_month(spark, path, "arrival_ts", F.col("batch_id") != F.lit(batch_id))

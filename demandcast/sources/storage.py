@@ -150,3 +150,43 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     return r.load()
+
+
+def remove_rows_by_month(spark: SparkSession, path: str, ts_col: str, keep) -> list[str]:
+    """Rewrite only the months holding rows that fail ``keep`` (a Column), dropping those rows.
+
+    Months left with rows are replaced by dynamic partition overwrite from a
+    staged copy.  A month left empty is overwritten through a static
+    partition insert of no rows, which clears it, so no stale rows survive.
+    Returns the touched months.
+    """
+    table = spark.read.parquet(path)
+    touched = sorted(r[0] for r in table.where(~keep).select(MONTH).distinct().collect())
+    if not touched:
+        return []
+    remaining = table.where(F.col(MONTH).isin(touched) & keep)
+    stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    remaining.sortWithinPartitions(ts_col).write.mode("overwrite").partitionBy(MONTH).parquet(stage)
+    staged = spark.read.parquet(stage) if path_exists(spark, stage) else remaining.limit(0)
+    kept_months = {r[0] for r in staged.select(MONTH).distinct().collect()}
+    if kept_months:
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    emptied = [m for m in touched if m not in kept_months]
+    if emptied:
+        name = f"retract_{uuid.uuid4().hex[:12]}"
+        cols = [c for c in table.columns if c != MONTH]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{path}'")
+        try:
+            # An empty frame of the same columns that does not read the table itself.
+            schema = T.StructType([f for f in table.schema.fields if f.name != MONTH])
+            spark.createDataFrame([], schema).createOrReplaceTempView(f"{name}_empty")
+            for m in emptied:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({MONTH}='{m}')")
+                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH}='{m}') "
+                          f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {name}_empty")
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.dropTempView(f"{name}_empty")
+    remove_own(spark, stage)
+    return touched

@@ -77,3 +77,37 @@ def test_dead_letter_replay_statuses(spark, sf001):
     assert statuses <= {"succeeded", "failed_again"}
     pending = read_feed(spark, sf001, "dead_letters").where("replay_status = 'pending'")
     assert out.count() <= pending.count()
+
+
+def test_retract_rewrites_only_its_months_and_empties_them(spark, sf001):
+    root = new_run_dir(spark, "test-warehouse")
+    job = ingest.IngestJob(spark, root, ingest.lookups_of(spark, sf001), gate=False)
+    job.run({"er_visits": read_feed(spark, sf001, "er_visits")})
+    path = job.fact_path("er_visits")
+    before = spark.read.parquet(path)
+    batch = loads.most_loaded_batch(before).first()[0]
+    n_before = before.count()
+    n_batch = before.where(F.col("batch_id") == batch).count()
+    # Months holding only this batch's rows must be left with no rows at all.
+    lone = [r.event_month for r in before.groupBy("event_month").agg(
+        F.count_if(F.col("batch_id") != batch).alias("others")).where("others = 0").collect()]
+    months = jobs.retract_batch_from(spark, root, batch)
+    after = spark.read.parquet(path)
+    assert months and after.where(F.col("batch_id") == batch).count() == 0
+    assert after.count() == n_before - n_batch
+    for m in lone:
+        assert after.where(F.col("event_month") == m).count() == 0
+    assert jobs.retract_batch_from(spark, root, batch) == []
+
+
+def test_remove_rows_empties_a_month_with_no_stale_rows(spark):
+    root = new_run_dir(spark, "test-table")
+    path = os.path.join(root, "fact")
+    rows = [("a", dt.datetime(2025, 1, 5), "b1"), ("b", dt.datetime(2025, 1, 6), "b2"),
+            ("c", dt.datetime(2025, 2, 5), "b1"), ("d", dt.datetime(2025, 3, 5), "b3")]
+    df = spark.createDataFrame(rows, "source_record_id string, arrival_ts timestamp, batch_id string")
+    storage.rewrite_months(spark, df, path, "arrival_ts", lambda old, new: old.unionByName(new))
+    touched = storage.remove_rows_by_month(spark, path, "arrival_ts", F.col("batch_id") != "b1")
+    assert touched == ["2025-01", "2025-02"]
+    left = sorted(r.source_record_id for r in spark.read.parquet(path).collect())
+    assert left == ["b", "d"]
