@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from demandcast.plans.load_sql import LOAD_SQL
+from demandcast.plans.more_sql import MORE_SQL
 from demandcast.plans.reporting_sql import REPORTING_SQL
 
 
@@ -11,4 +12,5 @@ def all_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     out.update(LOAD_SQL)
     out.update(REPORTING_SQL)
+    out.update(MORE_SQL)
     return out
