@@ -18,8 +18,9 @@ classification needs no sequential loop:
   event time, batch's last landing instant)`` over batches, so it is a window
   over the small one-row-per-batch table.
 
-Everything is aggregations and equi-joins on the identity: one shuffle of
-rows, AQE-splittable when an identity is hot, no Python.
+The feed is scanned once: copies are collapsed map-side, the first valid
+occurrence comes from a window over the identity on the collapsed rows, and
+the per-batch marks are broadcast back.  No Python, no self-join.
 """
 
 from __future__ import annotations
@@ -212,14 +213,14 @@ def classify_events(
     else:
         rows = rows.withColumn("_prev_loaded", F.lit(False))
 
-    # First valid occurrence of each identity (only it can load).
-    first = (
-        rows.where(valid & ~F.col("_prev_loaded"))
-        .groupBy(F.col(RECORD_ID).alias("_fid"), ts.alias("_fts"))
-        .agg(F.min("_order").alias("_first"))
-    )
+    # First valid occurrence of each identity (only it can load): a window over the identity
+    # on the collapsed rows, so the feed is scanned and shuffled once and never self-joined.
+    # Copies are already combined, so an identity's window holds its distinct versions only.
+    ident = Window.partitionBy(RECORD_ID, event_ts)
+    rows = rows.withColumn("_first", F.min(F.when(valid & ~F.col("_prev_loaded"), F.col("_order"))).over(ident))
+    is_first = F.col("_first").isNotNull() & (F.col("_order") == F.col("_first"))
     # Per batch: greatest event time among its first-valid rows.
-    contrib = first.groupBy(F.col("_first.b1").alias("batch_id")).agg(F.max("_fts").alias("_m"))
+    contrib = rows.where(is_first).groupBy("batch_id").agg(F.max(ts).alias("_m"))
     w0 = ts_lit(start_watermark)
     # A batch that loads nothing leaves the mark alone (``least`` would skip the NULL).
     marks = batches.join(contrib, "batch_id", "left").withColumn(
@@ -235,15 +236,12 @@ def classify_events(
     ).select("batch_id", "batch_first_landed", "batch_last_landed", "watermark_before", "watermark_after")
 
     grace = F.expr(f"INTERVAL {int(grace_hours)} HOURS")
-    first = first.join(
-        marks.select(F.col("batch_id").alias("_fb"), F.col("watermark_before").alias("_fw")),
-        F.col("_first.b1") == F.col("_fb"),
-        "left",
-    ).select("_fid", "_fts", "_first", (F.col("_fts") >= F.col("_fw") - grace).alias("_first_loaded"))
-
-    rows = rows.join(
-        first, (rows[RECORD_ID] == first["_fid"]) & (rows[event_ts] == first["_fts"]), "left"
-    ).join(marks.select("batch_id", F.col("watermark_before").alias("watermark")), "batch_id", "left")
+    first_marks = marks.select(F.col("batch_id").alias("_fb"), F.col("watermark_before").alias("_fw"))
+    rows = (
+        rows.join(marks.select("batch_id", F.col("watermark_before").alias("watermark")), "batch_id", "left")
+        .join(first_marks, F.col("_first.b1") == F.col("_fb"), "left")
+        .withColumn("_first_loaded", ts >= F.col("_fw") - grace)
+    )
 
     c = F.col("copies")
     is_late = ts < F.col("watermark") - grace
