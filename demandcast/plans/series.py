@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import config
-from demandcast.functions.time import hour_floor
+from demandcast.functions.time import hour_floor, ts_lit
 from demandcast.operators import evaluation as ev
 from demandcast.operators import timeseries as tsx
 from demandcast.plans.warehouse import Warehouse
@@ -73,8 +73,11 @@ def cyclical_of(wh: Warehouse) -> DataFrame:
     return amb.select("entity", "ts", "y", "temp_c", "precip_mm", *tsx.cyclical_hour("ts"))
 
 
-def standardized_of(wh: Warehouse) -> DataFrame:
-    cyc = tsx.train_flag_by_fraction(cyclical_of(wh), 0.85)
+def standardized_of(wh: Warehouse, until=None) -> DataFrame:
+    cyc = cyclical_of(wh)
+    if until is not None:
+        cyc = cyc.where(F.col("ts") < ts_lit(until))
+    cyc = tsx.train_flag_by_fraction(cyc, 0.85)
     z = tsx.standardize(cyc, AMBULANCE_FEATURES, F.col("is_train"))
     return z.select("entity", "ts", *[f"z_{f}" for f in AMBULANCE_FEATURES], "y_mean", "y_sd")
 
