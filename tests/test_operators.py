@@ -225,3 +225,17 @@ def test_insert_only_never_updates(spark):
     batch = spark.createDataFrame([("p1", "M"), ("p2", "O"), ("p2", "O")], "patient_pseudo_id string, sex string")
     out = dims.insert_new(dim, batch.dropDuplicates(["patient_pseudo_id"]), "patient_pseudo_id")
     assert sorted(map(tuple, out.collect())) == [("p1", "F"), ("p2", "O")]
+
+
+def test_privacy_queries_require_keys(spark, sf001, monkeypatch):
+    from demandcast.plans import registers
+
+    monkeypatch.delenv(registers.PSEUDONYM_KEY_ENV, raising=False)
+    monkeypatch.delenv(registers.PATIENT_KEY_ENV, raising=False)
+    with pytest.raises(ValueError):
+        registers.pseudonymise_mrn(spark, sf001)
+    with pytest.raises(ValueError):
+        registers.patient_dimension(spark, sf001)
+    out = registers.pseudonymise_mrn(spark, sf001, key="test-key")
+    assert "mrn" not in out.columns
+    assert out.where(F.col("mrn_pseudo").isNotNull() & ~F.col("mrn_pseudo").rlike("^[0-9a-f]{64}$")).count() == 0
