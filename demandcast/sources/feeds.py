@@ -80,7 +80,12 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed feed with its declared schema.
 
     Columns absent from the files read as NULL; the declared order is kept.
+    Feed times are UTC instants, so the session is pinned to UTC (and AQE)
+    before any hour, day or month is derived from them.
     """
+    from demandcast.session import configure
+
+    configure(spark)
     return spark.read.schema(schema_of(name)).parquet(feed_path(base, name))
 
 
