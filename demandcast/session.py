@@ -10,6 +10,7 @@ split.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ REQUIRED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+#: The folder of each local application that has no ``spark.checkpoint.dir``.
+_LOCAL_DIRS: dict[str, str | None] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings of :data:`REQUIRED_CONF` to an existing session."""
@@ -51,21 +55,20 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written state.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local development and tests) a fresh folder under the system temporary
-    directory is taken and recorded in the session, so every later call in
-    the same session agrees.
+    Reads ``spark.checkpoint.dir`` from the session.  On a cluster it must be
+    set: a folder on one machine cannot be read by the others, so its absence
+    is an error.  A local session (one machine) without the setting gets one
+    fresh folder for its lifetime.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="demandcast-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
+        configured = _LOCAL_DIRS.setdefault(spark.sparkContext.applicationId, None) or tempfile.mkdtemp(prefix="demandcast-")
+        _LOCAL_DIRS[spark.sparkContext.applicationId] = configured
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
