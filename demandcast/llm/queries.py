@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import quality_rules
+from demandcast.llm import exact_dedup, line_dedup, quality_rules
 from demandcast.llm.tables import documents, store
 
 
@@ -14,3 +14,15 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     measured = quality_rules.with_host(quality_rules.measure(documents(spark, folder)))
     measured = store(measured.select(F.col("document.doc_id").alias("doc_id"), "host", *quality_rules.MEASURES), "quality")
     return quality_rules.judge(measured).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "host", "host_docs", "host_rate")
+
+
+def frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when lines found in ten documents or more are dropped, with a digest of the text that stays."""
+    found = line_dedup.drop_frequent_lines(documents(spark, folder))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and the document that stays."""
+    found = exact_dedup.groups(store(exact_dedup.digests(documents(spark, folder)), "digests"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
