@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.tables import attach, store, whole_text, without_ids
+from demandcast.llm.tables import attach, keep_decided, store, whole_text
 
 #: Runs merged into one in each round.
 FAN_IN = 16
@@ -62,15 +62,5 @@ def groups(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with all its columns.
-
-    Rows that repeat both id and text cannot be told apart by id, so those few are
-    reduced to one by grouping.
-    """
-    found = store(groups(store(digests(docs), "digests")).where("group_size > 1").select("doc_id", "kept"), "repeated-documents")
-    stays = without_ids(docs, found.where("not kept").select("doc_id"))
-    twice = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if twice.isEmpty():
-        return stays
-    again = docs.join(F.broadcast(twice) if twice.count() <= 100_000 else twice, "doc_id", "left_semi")
-    return without_ids(stays, twice).unionByName(again.dropDuplicates(["doc_id"]))
+    """One document of each group of equal texts, with all its columns."""
+    return keep_decided(docs, groups(store(digests(docs), "digests")).select("doc_id", "kept"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import exact_dedup, line_dedup, quality_rules
+from demandcast.llm import exact_dedup, line_dedup, near_dedup, quality_rules
 from demandcast.llm.tables import documents, store
 
 
@@ -26,3 +26,8 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the document that stays."""
     found = exact_dedup.groups(store(exact_dedup.digests(documents(spark, folder)), "digests"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near duplicates that each document belongs to, named by its smallest id, which stays."""
+    return near_dedup.near_duplicates(documents(spark, folder))

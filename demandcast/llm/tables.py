@@ -47,13 +47,32 @@ def attach(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame:
     )
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows with a null id stay.
+def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids``; rows with a null id stay.
 
     The ids are broadcast if they are few; otherwise both sides are shuffled by id.
     """
-    few = ids.count() <= BROADCAST_ROWS * 5
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS * 5 else ids, column, "left_anti")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS * 5 else ids, column, "left_semi")
+
+
+def keep_decided(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decided`` (``doc_id, kept``; one row per document) keeps.
+
+    Rows that repeat both id and text cannot be told apart by id, so those are
+    reduced to one by grouping.
+    """
+    decided = store(decided, "decisions")
+    dropped = decided.where("not kept").select("doc_id").distinct()
+    twice = store(decided.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    stays = without_ids(docs, dropped)
+    if twice.isEmpty():
+        return stays
+    return without_ids(stays, twice).unionByName(with_ids(stays, twice).dropDuplicates(["doc_id", "text"]))
 
 
 def whole_text(column: str = "text") -> Column:
