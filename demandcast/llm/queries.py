@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import exact_dedup, line_dedup, near_dedup, quality_rules
+from demandcast.llm import (
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    private_data,
+    quality_rules,
+    secret_scan,
+    source_mix,
+    token_counts,
+    token_files,
+)
 from demandcast.llm.tables import documents, store
 
 
@@ -31,3 +42,34 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near duplicates that each document belongs to, named by its smallest id, which stays."""
     return near_dedup.near_duplicates(documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of at most 2048 tokens."""
+    return packing.pack_documents(documents(spark, folder))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files in order of id, and report each document as read back from them."""
+    found = token_files.read_documents(token_files.write_token_files(documents(spark, folder)))
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32", "path")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and random strings in every document."""
+    return secret_scan.find_secrets(documents(spark, folder))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed to their sources' target shares, repeated or thinned, in random order."""
+    return source_mix.mix(documents(spark, folder)).select("document.*", "copy", "rate")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, plain or disguised."""
+    return private_data.find_private_data(documents(spark, folder))
+
+
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return token_counts.count_tokens(documents(spark, folder))
