@@ -72,7 +72,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         transform(s, (x, j) -> struct(x.i as i, x.h = get(s, j - 1).h or x.h = get(s, j + 1).h as again)),
         x -> x.again), x -> x.i))"""))
     covered = F.expr("""aggregate(transform(starts, (p, j) -> least(5, coalesce(get(starts, j + 1) - p, 5))), 0L, (a, x) -> a + x)""")
-    return df.select("document", *MEASURES[:4], F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    df = df.select("document", *MEASURES[:4], F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # Unpacking a one-element array keeps later filters from being merged into the expressions above, which would repeat their work.
+    return df.select("document", F.inline(F.array(F.struct(*MEASURES))))
 
 
 def fails(limits: Limits, base_only: bool = False) -> Column:
