@@ -4,9 +4,10 @@
    one hash function takes on the text's shingles, stored as its number of leading
    zeros and the ten bits after the first one.  Texts with the same set are one
    class from here on, represented by their smallest id.
-2. Texts that agree in all registers of a band meet in a bucket.  Each bucket's
-   members are first compared with its smallest id only, which joins groups of
-   near copies into components without listing their pairs.
+2. Texts that agree in all registers of a band meet in a bucket, whose smallest and largest
+   ids are its pivots.  Each text is first compared with the smallest of its pivots, which joins
+   groups of near copies into components without listing their pairs, and then with those
+   of its pivots that are still in another component.
 3. Where a bucket still holds several components, its members outside the largest
    component are compared with all members of other components.  No other pair can
    change the result, so no link between components is lost.
@@ -131,18 +132,33 @@ def _may_be_similar(a: str, b: str) -> Column:
     return size(a, b) & size(b, a) & (apart <= SKETCH - MIN_AGREEING)
 
 
+def _part(rows: DataFrame, parts: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the component of the id in ``column``; an id without links is its own."""
+    parts = parts.select(F.col("id").alias(column), F.col("component").alias("of"))
+    return rows.join(parts, column, "left").withColumn(name, F.coalesce("of", column)).drop("of")
+
+
 def links(points: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links that connect every component of ``points`` (``id, n, bands, s1, s2``; one row per id)."""
     buckets = points.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("pivot")).where("members > 1")
-    shared = store(buckets.join(shared.select("bucket", "pivot"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("pivot"), F.max("id").alias("last")).where("members > 1")
+    shared = store(buckets.join(shared.drop("members"), "bucket"), "buckets")
     sketch = lambda name: F.struct("n", "s1", "s2").alias(name)
     met = store(with_ids(points, shared.select(F.col("id")).distinct(), "id").select("id", "n", "s1", "s2"), "sketches")
-    stars = (shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-             .join(met.select(F.col("id").alias("b"), sketch("y")), "b").join(met.select(F.col("id").alias("a"), sketch("x")), "a"))
-    near = store(confirmed(stars.where(_may_be_similar("x", "y")).select("a", "b"), texts), "star-links")
 
-    part = met.join(components(near), "id", "left").select("id", F.coalesce("component", "id").alias("part"), sketch("x"))
+    def with_pivots(stars: DataFrame) -> DataFrame:
+        stars = stars.join(met.select(F.col("id").alias("b"), sketch("y")), "b").join(met.select(F.col("id").alias("a"), sketch("x")), "a")
+        return store(confirmed(stars.where(_may_be_similar("x", "y")).select("a", "b"), texts), "star-links")
+
+    # One pivot for each id joins most of every group; the other pivots are met only by ids still apart from them.
+    first = shared.groupBy("id").agg(F.min("pivot").alias("a")).where("a != id").select("a", F.col("id").alias("b"))
+    near = with_pivots(first)
+    parts = components(near)
+    others = shared.select("id", F.explode(F.array("pivot", "last")).alias("pivot")).where("id != pivot").distinct()
+    apart = _part(_part(others, parts, "id", "part"), parts, "pivot", "pivot_part").where("part != pivot_part")
+    near = near.unionByName(with_pivots(apart.select(F.col("pivot").alias("a"), F.col("id").alias("b"))))
+
+    part = _part(met, components(near), "id", "part").select("id", "part", sketch("x"))
     rows = store(shared.join(part, "id"), "bucket-parts")
     parts = rows.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("parts"), F.max_by("part", "size").alias("largest")).where("parts > 1").select("bucket", "largest")
