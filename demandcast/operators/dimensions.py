@@ -120,15 +120,15 @@ def scd2_violations(dim: DataFrame, key: str, dimension: str) -> DataFrame:
 
     Laws: at most one current version; no two half-open validity intervals
     overlap; a current version ends at the open end.  With versions sorted by
-    ``valid_from``, a version overlaps an earlier one exactly when it starts
-    before the greatest end seen so far, so a running max finds overlaps
-    without forming pairs; ``overlaps`` counts such versions.
+    ``valid_from``, a version overlaps the earlier ones that end after it starts;
+    ``overlaps`` counts these pairs.  A key has as many versions as it had changes.
     """
     w = Window.partitionBy(key).orderBy("valid_from", "valid_to")
-    checked = dim.withColumn("_max_end_before", F.max("valid_to").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    before = F.collect_list("valid_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    checked = dim.withColumn("_ends", before).withColumn("_overlaps", F.size(F.filter("_ends", lambda end: end > F.col("valid_from"))))
     per_key = checked.groupBy(key).agg(
         F.count_if(F.col("is_current")).alias("current_versions"),
-        F.count_if(F.col("_max_end_before") > F.col("valid_from")).alias("overlaps"),
+        F.sum("_overlaps").cast("long").alias("overlaps"),
         F.count_if(F.col("is_current") & (F.col("valid_to") != _open_end())).alias("_bad_end"),
     )
     return per_key.where(

@@ -16,8 +16,8 @@ from demandcast.functions.hashing import hmac_sha256_hex
 
 def _key_bytes(key: bytes | str) -> bytes:
     kb = key.encode("utf-8") if isinstance(key, str) else bytes(key)
-    if len(kb) not in (16, 24, 32):
-        raise ValueError("an AES key of 16, 24 or 32 bytes is required")
+    if len(kb) != 32:
+        raise ValueError("an AES key of 32 bytes is required")
     return kb
 
 

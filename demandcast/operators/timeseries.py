@@ -50,7 +50,7 @@ def weather_rows(payloads: DataFrame) -> DataFrame:
         F.col("p.hourly.precipitation").alias("rain"),
     ).select(
         "fetched_at",
-        F.to_timestamp("t", "yyyy-MM-dd'T'HH:mm").alias("ts"),
+        F.try_to_timestamp("t", F.lit("yyyy-MM-dd'T'HH:mm")).alias("ts"),
         F.get(F.col("temps"), F.col("i")).alias("temp_c"),
         F.get(F.col("rain"), F.col("i")).alias("precip_mm"),
     ).where(F.col("ts").isNotNull())

@@ -392,21 +392,23 @@ def land_feed_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_feed(spark, os.path.join(root, "landing"), "er_visits")
 
 
-def warehouse_jdbc_export(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+def warehouse_jdbc_export(spark: SparkSession, base: str, url: str | None = None, driver: str | None = None) -> DataFrame:
     """Write the ER visit fact through JDBC and read it back split on a numeric column.
 
     Without a URL an in-process, in-memory Derby database is used (no server).
+    ``driver`` names the JDBC driver class where the URL alone does not tell it.
     """
+    properties = {"driver": driver or "org.apache.derby.jdbc.EmbeddedDriver"} if driver or not url else {}
     url = url or f"jdbc:derby:memory:demandcast_{uuid.uuid4().hex[:8]};create=true"
     fact = Warehouse(spark, base).fact("er_visits").select(
         "source_record_id", "arrival_ts", "batch_id", "time_key", "hospital_id", "triage_level",
         F.col("wait_minutes").cast("double").alias("wait_minutes"),
     )
-    storage.write_jdbc(fact, url, "ER_VISIT_FACT", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    storage.write_jdbc(fact, url, "ER_VISIT_FACT", properties=properties)
     bounds = fact.agg(F.min("time_key"), F.max("time_key")).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
     back = storage.read_jdbc(spark, url, "ER_VISIT_FACT", "TIME_KEY", lo, hi + 1, 8,
-                             properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+                             properties=properties)
     return back.select([F.col(c).alias(c.lower()) for c in back.columns])
 
 
