@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.tables import BLANKS, attach
+from demandcast.llm.tables import BLANKS, attach, store
 
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 NOT_SYMBOLS = "[^#*$%&|<>]+"
@@ -88,7 +88,7 @@ def fails(limits: Limits, base_only: bool = False) -> Column:
 
 def host_verdicts(measured: DataFrame, limits: Limits = Limits(), host_limit: float = HOST_LIMIT) -> DataFrame:
     """One row per host: ``host, host_docs, host_weak, host_rate`` (shrunk) and ``distrusted``."""
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"), F.sum(fails(limits).cast("long")).alias("host_weak"))
+    hosts = store(measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"), F.sum(fails(limits).cast("long")).alias("host_weak")), "hosts")
     n, k = F.col("host_docs"), F.col("host_weak")
     total = hosts.agg(F.sum(n).alias("n"), F.sum(k).alias("k"), F.sum(n * n / F.lit(1.0)).alias("n2"), F.count(F.lit(1)).alias("hosts"),
                       F.sum(k * k / n).alias("k2")).first()
