@@ -9,10 +9,13 @@
    groups of near copies into components without listing their pairs, and then with those
    of its pivots that are still in another component.
 3. Where a bucket still holds several components, its members outside the largest
-   component are compared with all members of other components.  No other pair can
-   change the result, so no link between components is lost.
+   component are compared with all members of other components, each pair in the first
+   bucket that it shares.  No other pair can change the result, so no link between
+   components is lost.
 4. Before two full sets are fetched, the Jaccard similarity is estimated from the last
-   bits of 128 registers, corrected for the half that agree by accident.
+   bits of 128 registers, corrected for the half that agree by accident.  A second test
+   never errs: each shingle flips one of 1024 parity bits, so two sets differ in at least
+   as many shingles as their parities differ in bits, which bounds their similarity.
 
 A band misses two texts of similarity J with probability 1 - J^ROWS: at the limit of
 0.75 all bands miss them once in about ten thousand such pairs, and far less above it.
@@ -42,6 +45,8 @@ ROWS, BANDS = 6, 48
 MANTISSA = 10
 #: Registers whose last bits serve the estimate.
 SKETCH = 128
+#: Parity bits of a set.
+PARITIES = 1024
 #: Similarity in percent from which two texts are linked.
 PERCENT = 75
 #: Agreeing sketch bits needed: what similarity 0.75 gives, less four standard deviations.
@@ -71,6 +76,14 @@ def registers(sets: list[np.ndarray], block: int = 32_768) -> np.ndarray:
     return (np.maximum(out, 1).astype(np.float32).view(np.uint32) >> np.uint32(23 - MANTISSA)) - np.uint32(127 << MANTISSA)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of the parity bits, in 64-bit words."""
+    places = np.concatenate(sets) & np.uint64(PARITIES - 1)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    counts = np.bincount(owners * PARITIES + places.astype(np.int64), minlength=len(sets) * PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(sets), -1)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 256):
@@ -83,6 +96,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = found[band * ROWS:(band + 1) * ROWS].astype(np.uint64)
                 bands[:, band] = mix((rows * PLACES[:, None]).sum(axis=0, dtype=np.uint64) + np.uint64(band + 1))
             sketch = np.ascontiguousarray(np.packbits((found[:SKETCH] & 1).astype(np.uint8), axis=0).T).view(np.int64)
+            parity = parities([sets[i] for i in filled]) if filled else None
             place = dict(zip(filled, range(len(filled))))
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -90,13 +104,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([bands[place[i]].view(np.int64) if i in place else None for i in range(len(sets))], pa.list_(pa.int64())),
                 pa.array([int(sketch[place[i], 0]) if i in place else None for i in range(len(sets))], pa.int64()),
                 pa.array([int(sketch[place[i], 1]) if i in place else None for i in range(len(sets))], pa.int64()),
-            ], ["doc_id", "n_shingles", "set_id", "bands", "s1", "s2"])
+                pa.array([parity[place[i]] if i in place else None for i in range(len(sets))], pa.list_(pa.int64())),
+            ], ["doc_id", "n_shingles", "set_id", "bands", "s1", "s2", "parity"])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands, s1, s2`` of every document."""
+    """``doc_id, n_shingles, set_id, bands, s1, s2, parity`` of every document."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_id binary, bands array<long>, s1 long, s2 long")
+        _signatures, "doc_id long, n_shingles long, set_id binary, bands array<long>, s1 long, s2 long, parity array<long>")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +141,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Whether sizes and sketches leave a similarity of 0.75 possible."""
+    """Whether sizes, sketches and parities leave a similarity of 0.75 possible."""
     size = lambda x, y: F.col(f"{x}.n") * 100 >= F.col(f"{y}.n") * PERCENT
     apart = F.bit_count(F.col(f"{a}.s1").bitwiseXOR(F.col(f"{b}.s1"))) + F.bit_count(F.col(f"{a}.s2").bitwiseXOR(F.col(f"{b}.s2")))
-    return size(a, b) & size(b, a) & (apart <= SKETCH - MIN_AGREEING)
+    differ = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITIES // 64))
+    # Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return size(a, b) & size(b, a) & (apart <= SKETCH - MIN_AGREEING) & (100 * (total - differ) >= PERCENT * (total + differ))
 
 
 def _part(rows: DataFrame, parts: DataFrame, column: str, name: str) -> DataFrame:
@@ -139,12 +157,12 @@ def _part(rows: DataFrame, parts: DataFrame, column: str, name: str) -> DataFram
 
 
 def links(points: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed links that connect every component of ``points`` (``id, n, bands, s1, s2``; one row per id)."""
+    """Confirmed links that connect every component of ``points`` (``id, n, bands, s1, s2, parity``; one row per id)."""
     buckets = points.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("pivot"), F.max("id").alias("last")).where("members > 1")
     shared = store(buckets.join(shared.drop("members"), "bucket"), "buckets")
-    sketch = lambda name: F.struct("n", "s1", "s2").alias(name)
-    met = store(with_ids(points, shared.select(F.col("id")).distinct(), "id").select("id", "n", "s1", "s2"), "sketches")
+    sketch = lambda name, *more: F.struct("n", "s1", "s2", "parity", *more).alias(name)
+    met = store(with_ids(points, shared.select(F.col("id")).distinct(), "id").select("id", "n", "s1", "s2", "parity"), "sketches")
 
     def with_pivots(stars: DataFrame) -> DataFrame:
         stars = stars.join(met.select(F.col("id").alias("b"), sketch("y")), "b").join(met.select(F.col("id").alias("a"), sketch("x")), "a")
@@ -158,16 +176,16 @@ def links(points: DataFrame, texts: DataFrame) -> DataFrame:
     apart = _part(_part(others, parts, "id", "part"), parts, "pivot", "pivot_part").where("part != pivot_part")
     near = near.unionByName(with_pivots(apart.select(F.col("pivot").alias("a"), F.col("id").alias("b"))))
 
-    part = _part(met, components(near), "id", "part").select("id", "part", sketch("x"))
+    part = _part(met.select("id"), components(near), "id", "part")
     rows = store(shared.join(part, "id"), "bucket-parts")
     parts = rows.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("parts"), F.max_by("part", "size").alias("largest")).where("parts > 1").select("bucket", "largest")
-    rows = store(rows.join(parts, "bucket"), "open-buckets")
+    rows = store(rows.join(parts, "bucket").join(points.select("id", sketch("x", "bands")), "id"), "open-buckets")
     few = rows.where("part != largest and id != pivot").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), "x")
     every = rows.where("id != pivot").select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "largest", F.col("x").alias("y"))
     across = few.join(every, "bucket").where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-                                             & _may_be_similar("x", "y"))
-    return near.unionByName(store(confirmed(across.select("a", "b").distinct(), texts), "cross-links"))
+                                             & _may_be_similar("x", "y") & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("bucket")))
+    return near.unionByName(store(confirmed(across.select("a", "b"), texts), "cross-links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -176,7 +194,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = found.where("set_id is not null and doc_id is not null")
     same = store(sets.groupBy("set_id").agg(F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("first")).where("rows > 1"), "equal-sets")
     points = attach(sets, same, "set_id", "rows").where("first is null or first = doc_id").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "s1", "s2")
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "s1", "s2", "parity")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).where("doc_id is not null")
     linked = links(points, texts).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     part = store(components(linked), "components")

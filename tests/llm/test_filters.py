@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 
+import numpy as np
 import pytest
 
 from demandcast.llm import exact_dedup, line_dedup, near_dedup, quality_rules, source_mix
@@ -113,3 +114,13 @@ def test_empty_tables_give_empty_results(spark):
     for job in (quality_rules.kept_documents, exact_dedup.kept_documents, near_dedup.kept_documents, source_mix.mixed_documents,
                 line_dedup.drop_frequent_lines):
         assert job(empty).count() == 0
+
+
+def test_parities_never_differ_in_more_bits_than_the_sets_do():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, size * 2, size, dtype=np.uint64)) for size in (1, 5, 5, 90, 100, 3000, 4000)]
+    words = near_dedup.parities(sets).view(np.uint64)
+    for i, a in enumerate(sets):
+        assert not np.bitwise_count(words[i] ^ words[i]).any()
+        for j, b in enumerate(sets):
+            assert np.bitwise_count(words[i] ^ words[j]).sum() <= len(np.setxor1d(a, b))
