@@ -49,9 +49,14 @@ def er_wait_series_of(wh: Warehouse, keys: list[str] | None = ("hospital_id",))
     )
 
 
-def ambulance_series_of(wh: Warehouse) -> DataFrame:
-    """Dispatches per destination hospital and hour, zero-filled, with that hour's weather."""
-    d = wh.fact("dispatch").where(F.col("hospital_id").isNotNull())
+def before(df: DataFrame, until: dt.datetime | None, ts: str = "ts") -> DataFrame:
+    """Rows strictly before ``until`` (the data a model may see at that instant)."""
+    return df if until is None else df.where(F.col(ts) < ts_lit(until))
+
+
+def ambulance_series_of(wh: Warehouse, until: dt.datetime | None = None) -> DataFrame:
+    """Dispatches (before ``until``) per destination hospital and hour, zero-filled, with that hour's weather."""
+    d = before(wh.fact("dispatch").where(F.col("hospital_id").isNotNull()), until, "dispatch_ts")
     counts = d.groupBy(F.col("hospital_id").alias("entity"), hour_floor("dispatch_ts").alias("ts")).agg(
         F.count(F.lit(1)).alias("y")
     )
@@ -64,20 +69,17 @@ def grid_of(wh: Warehouse, fill: bool = False) -> DataFrame:
     return tsx.hourly_grid(er_wait_series_of(wh), fill=fill)
 
 
-def interpolated_of(wh: Warehouse) -> DataFrame:
-    return tsx.interpolate_gaps(grid_of(wh, fill=False))
+def interpolated_of(wh: Warehouse, until: dt.datetime | None = None) -> DataFrame:
+    return tsx.interpolate_gaps(tsx.hourly_grid(before(er_wait_series_of(wh), until)))
 
 
-def cyclical_of(wh: Warehouse) -> DataFrame:
-    amb = ambulance_series_of(wh)
+def cyclical_of(wh: Warehouse, until: dt.datetime | None = None) -> DataFrame:
+    amb = ambulance_series_of(wh, until)
     return amb.select("entity", "ts", "y", "temp_c", "precip_mm", *tsx.cyclical_hour("ts"))
 
 
-def standardized_of(wh: Warehouse, until=None) -> DataFrame:
-    cyc = cyclical_of(wh)
-    if until is not None:
-        cyc = cyc.where(F.col("ts") < ts_lit(until))
-    cyc = tsx.train_flag_by_fraction(cyc, 0.85)
+def standardized_of(wh: Warehouse) -> DataFrame:
+    cyc = tsx.train_flag_by_fraction(cyclical_of(wh), 0.85)
     z = tsx.standardize(cyc, AMBULANCE_FEATURES, F.col("is_train"))
     return z.select("entity", "ts", *[f"z_{f}" for f in AMBULANCE_FEATURES], "y_mean", "y_sd")
 
