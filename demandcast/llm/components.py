@@ -3,7 +3,7 @@
 Each round lets every node point its neighbours to the smallest id it knows, once
 towards larger neighbours and once towards smaller ones.  Links never grow in
 number, and chains shorten by a constant factor a round, so long chains end after
-logarithmically many rounds.  Only a count and a checksum reach the driver.
+logarithmically many rounds.  Only whether all components are stars reaches the driver.
 """
 
 from __future__ import annotations
@@ -29,13 +29,15 @@ def _contract(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a < b").distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every id is either the smallest of its component or linked with that one alone."""
+    roles = links.select(F.col("a").alias("id"), F.lit(0).alias("under")).unionByName(links.select(F.col("b").alias("id"), F.lit(1).alias("under")))
+    return roles.groupBy("id").agg(F.sum("under").alias("under"), F.count(F.lit(1)).alias("links")).where("under > 0 and links > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every linked id but the smallest of its component, which is the component's name."""
-    links, before = store(links.where("a < b").select("a", "b").distinct(), "links"), None
-    while (state := _state(links)) != before:
-        links, before = store(_contract(_contract(links, larger=True), larger=False), "links"), state
+    links = store(links.where("a < b").select("a", "b").distinct(), "links")
+    while not _all_stars(links):
+        links = store(_contract(_contract(links, larger=True), larger=False), "links")
     return links.select(F.col("b").alias("id"), F.col("a").alias("component"))
