@@ -1,7 +1,7 @@
 """Find personal data in texts, also where it is disguised, and say where it stands in the source.
 
 Plain e-mail addresses, IP addresses, card and phone numbers are found by their forms.
-Texts with signs of disguise are also rewritten: look-alike letters become Latin ones,
+Every text is also rewritten where it may be disguised: look-alike letters become Latin ones,
 ``(at)`` and ``dot`` become ``@`` and ``.``, spelled digits become digits.  The rewriting keeps for every
 character the place it came from, so that what is found in the rewritten text is reported as a
 span of the source.
@@ -40,15 +40,17 @@ DIGIT_WORDS = {word: str(digit) for words in (
     "zéro un deux trois quatre cinq six sept huit neuf", "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ) for digit, word in enumerate(words.split())} | {"oh": "0", "plus": "+"}
 DOT_WORDS = "dot|punkt|point|punto"
+DOTS = DOT_WORDS.split("|")
 AT_WORDS = "at|arroba|arobase"
 
-DOTS = frozenset(DOT_WORDS.split("|"))
-SIGNS = DOTS | DIGIT_WORDS.keys()
-
+#: A written digit that does not start a date.
+_digit = r"(?!(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-[0-3][0-9])[0-9]"
 _word = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
-SPELLED = re.compile(rf"\b(?:{_word})\b(?:[\s,.-]{{0,3}}(?:\b(?:{_word})\b|[0-9])){{6,}}", re.I)
+SPELLED = re.compile(rf"\b(?:(?:{_word})\b|{_digit})(?:[\s,.-]{{0,3}}(?:\b(?:{_word})\b|{_digit})){{6,}}", re.I)
+#: A spelled digit beside another digit, in lower case: every number with spelled digits has one, and this is quick to search.
+SPELLED_PAIR = re.compile(rf"\b(?=[{''.join(sorted({word[0] for word in DIGIT_WORDS}))}])(?:{_word})[\s,.-]{{0,3}}(?:[0-9]|\b(?:{_word})\b)|[0-9][\s,.-]{{1,3}}(?:{_word})\b")
 ONE_DIGIT = re.compile(rf"({_word}|[0-9])[\s,.-]*", re.I)
-BRACKETED = re.compile(rf"\s*[\[({{<]\s*(?:(@|{AT_WORDS})|(\.|{DOT_WORDS}))\s*[\])}}>]\s*", re.I)
+BRACKETED = re.compile(rf"[\[({{<]\s*(?:(@|{AT_WORDS})|(\.|{DOT_WORDS}))\s*[\])}}>]\s*", re.I)
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:{AT_WORDS})\s+(?=[A-Za-z0-9-]+(?:(?:\s+(?:{DOT_WORDS})\s+|\.)[A-Za-z0-9-]+)*?\s+(?:{DOT_WORDS})\s+"
                     r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|ch|at|it|nl)\b)", re.I)
 SPOKEN_DOT = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:{DOT_WORDS})\s+(?=[A-Za-z0-9])", re.I)
@@ -94,71 +96,85 @@ class Rewritten:
     """A text under rewriting, with the source span of each of its characters."""
 
     def __init__(self, text: str):
-        self.text, self.starts, self.ends = text, list(range(len(text))), list(range(1, len(text) + 1))
+        self.text, self.starts, self.ends = text, range(len(text)), range(1, len(text) + 1)
 
     def apply(self, edits: list[tuple[int, int, str]]) -> None:
         """Replace spans ``(start, end, new)`` given in order; the new characters share what they replace."""
+        if not edits:
+            return
         text, starts, ends, at = [], [], [], 0
         for start, end, new in edits:
             text += self.text[at:start], new
-            starts += self.starts[at:start] + [self.starts[start]] * len(new)
-            ends += self.ends[at:start] + [self.ends[end - 1]] * len(new)
+            starts += [*self.starts[at:start], *[self.starts[start]] * len(new)]
+            ends += [*self.ends[at:start], *[self.ends[end - 1]] * len(new)]
             at = end
         self.text = "".join([*text, self.text[at:]])
-        self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
+        self.starts, self.ends = [*starts, *self.starts[at:]], [*ends, *self.ends[at:]]
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The source span of a span of the rewritten text."""
         return self.starts[start], self.ends[end - 1]
 
 
-def disguised(text: str) -> bool:
-    """Whether a text shows signs of disguise: look-alike letters, a bracketed sign, a word for a dot, or three different spelled digits."""
-    if not text.isascii() and LETTER.search(text) or "@" in text and BRACKETED.search(text) or "(at)" in text or "[at]" in text:
-        return True
-    words = text.lower()
-    for sign in "()[]{}<>,.-":
-        words = words.replace(sign, " ")
-    signs = SIGNS.intersection(words.split())
-    return len(signs) >= 3 or not signs.isdisjoint(DOTS)
-
-
-def undisguise(text: str) -> Rewritten:
-    """Rewrite letters first, then signs, then digits, as later rules read what earlier ones wrote."""
+def bracketed(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits for bracketed signs, together with the blanks around them."""
+    done = 0
+    for m in BRACKETED.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1].isspace():
+            start -= 1
+        done = m.end()
+        yield start, done, "@" if m[1] else "."
+
+
+def spelled(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits for numbers with spelled digits; blanks after the last digit stay."""
+    if not SPELLED_PAIR.search(text.lower()):
+        return
+    for run in SPELLED.finditer(text):
+        digits = list(ONE_DIGIT.finditer(text, *run.span()))
+        first = next((i for i, m in enumerate(digits) if not m[1].isdigit()), None)
+        if first is None or len({m[1].lower() for m in digits}) < 3:
+            continue  # written digits only, or a repeated article such as "un"
+        if len(digits) - first >= 10:  # a whole number without the written digits before it
+            digits = digits[first:]
+        for m in digits:
+            yield m.start(), m.end(1) if m is digits[-1] else m.end(), DIGIT_WORDS.get(m[1].lower(), m[1])
+
+
+def undisguise_signs(text: str) -> Rewritten:
+    """Rewrite letters first and then signs, as later rules read what earlier ones wrote."""
     now = Rewritten(text)
-    now.apply([(*m.span(), LOOK_ALIKES.get(m[0], "")) for m in LETTER.finditer(text)])
-    now.apply([(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(now.text)])
-    spoken = [(*m.span(), "@") for m in SPOKEN.finditer(now.text)]
-    if spoken or "@" in now.text:
-        now.apply(spoken)
+    if not text.isascii():
+        now.apply([(*m.span(), LOOK_ALIKES.get(m[0], "")) for m in LETTER.finditer(text)])
+    now.apply(list(bracketed(now.text)))
+    lower = now.text.lower()
+    if not any(word in lower for word in DOTS):
+        return now
+    now.apply([(*m.span(), "@") for m in SPOKEN.finditer(now.text)])
+    if "@" in now.text:
         now.apply([(*m.span(), ".") for m in SPOKEN_DOT.finditer(now.text) if "@" in now.text[max(0, m.start() - 80):m.start()]])
-    edits = []
-    for run in SPELLED.finditer(now.text):
-        last = None
-        if len({m[1].lower() for m in ONE_DIGIT.finditer(now.text, *run.span())}) < 3:
-            continue  # a repeated article such as "un", not a number
-        for m in ONE_DIGIT.finditer(now.text, *run.span()):
-            last = (m.start(), m.end(), DIGIT_WORDS.get(m[1].lower(), m[1]))
-            edits.append(last)
-        if last:  # blanks after the last digit stay
-            edits[-1] = (last[0], last[0] + len(ONE_DIGIT.match(now.text, last[0])[1]), last[2])
-    now.apply(edits)
     return now
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:
-    """The plain spans of a text, and those found only behind a disguise."""
-    base = plain(text)
-    if not disguised(text):
-        return base, []
-    now = undisguise(text)
+    """The plain spans of a text, and those found only behind a disguise.
+
+    Spelled digits are read last and apart, so that a number word beside an address does not hide it.
+    """
+    base, found = plain(text), []
+    now = undisguise_signs(text)
+    if now.text != text:
+        found = [(kind, *now.source(start, end)) for kind, start, end in plain(now.text)]
+    digits = list(spelled(now.text))
+    now.apply(digits)
+    if digits:
+        found += apart([(kind, *now.source(start, end)) for kind, start, end in plain(now.text)], found)
     if now.text == text:
         return base, []
-    found = [(kind, *now.source(start, end)) for kind, start, end in plain(now.text)]
-    covered = base + found
     numbers = [("phone", *now.source(*m.span())) for m in re.finditer(r"(?<![0-9])[0-9]{10,15}(?![0-9])", now.text)]
-    spelled = [(kind, start, end) for kind, start, end in apart(numbers, covered) if not text[start:end].isdigit()]
-    return base, apart(found, base) + spelled
+    numbers = [(kind, start, end) for kind, start, end in apart(numbers, base + found) if not text[start:end].isdigit()]
+    return base, apart(found, base) + numbers
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

@@ -121,6 +121,16 @@ def test_random_strings_are_told_from_words_and_digests(spark):
     ("jаne@exаmple.com", "email", "jаne@exаmple.com"),
     ("call plus one five five five one two three four five six seven today", "phone", "plus one five five five one two three four five six seven"),
     ("at 10 (dot) 1 (dot) 2 (dot) 3", "ip", "10 (dot) 1 (dot) 2 (dot) 3"),
+    ("mail john.doe (AT) example.com", "email", "john.doe (AT) example.com"),
+    ("mail john.doe[ at ]example.com", "email", "john.doe[ at ]example.com"),
+    ("mail john.doe {at} example.com", "email", "john.doe {at} example.com"),
+    ("mail john.doe<at>example.com", "email", "john.doe<at>example.com"),
+    ("mail john.doe (arroba) example.com", "email", "john.doe (arroba) example.com"),
+    ("host 192[.]168[.]1[.]20 one", "ip", "192[.]168[.]1[.]20"),
+    ("one 192[.]168[.]1[.]20", "ip", "192[.]168[.]1[.]20"),
+    ("call one 5 5 5 0 1 2 3 4 eight now", "phone", "one 5 5 5 0 1 2 3 4 eight"),
+    ('call "one 5 5 5 0 1 2 3 4 8"', "phone", "one 5 5 5 0 1 2 3 4 8"),
+    ("call 5 5 5 one 2 3 4 5 6 7", "phone", "5 5 5 one 2 3 4 5 6 7"),
 ])
 def test_disguised_data_is_found_in_the_source(text, kind, span):
     base, more = private_data.find(text)
@@ -128,7 +138,7 @@ def test_disguised_data_is_found_in_the_source(text, kind, span):
 
 
 def test_clean_prose_has_no_private_data():
-    for text in ("We met at noon. The dot is small; one, two, three.", "un un un un un un un un un un un", "", "版本 3.2 at 10:30"):
+    for text in ("We met at noon. The dot is small; one, two, three.", "un un un un un un un un un un un", "", "part one 2019-03-04 12:30:15", "one (1) or two [2]", "版本 3.2 at 10:30"):
         assert private_data.find(text) == ([], [])
 
 
