@@ -13,11 +13,13 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from demandcast.llm.spans import Span, apart, scan
+from demandcast.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -51,9 +53,13 @@ SPELLED = re.compile(rf"\b(?:(?:{_word})\b|{_digit})(?:[\s,.-]{{0,3}}(?:\b(?:{_w
 SPELLED_PAIR = re.compile(rf"\b(?=[{''.join(sorted({word[0] for word in DIGIT_WORDS}))}])(?:{_word})[\s,.-]{{0,3}}(?:[0-9]|\b(?:{_word})\b)|[0-9][\s,.-]{{1,3}}(?:{_word})\b")
 ONE_DIGIT = re.compile(rf"({_word}|[0-9])[\s,.-]*", re.I)
 BRACKETED = re.compile(rf"[\[({{<]\s*(?:(@|{AT_WORDS})|(\.|{DOT_WORDS}))\s*[\])}}>]\s*", re.I)
-SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:{AT_WORDS})\s+(?=[A-Za-z0-9-]+(?:(?:\s+(?:{DOT_WORDS})\s+|\.)[A-Za-z0-9-]+)*?\s+(?:{DOT_WORDS})\s+"
-                    r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|ch|at|it|nl)\b)", re.I)
-SPOKEN_DOT = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:{DOT_WORDS})\s+(?=[A-Za-z0-9])", re.I)
+SPOKEN_AT = re.compile(rf"(?<=[A-Za-z0-9])\s+({AT_WORDS})\s+(?=[A-Za-z0-9-])|@", re.I)
+SPOKEN_DOT = re.compile(rf"(?<=[A-Za-z0-9])\s+({DOT_WORDS})\s+(?=[A-Za-z0-9])", re.I)
+LABEL = re.compile(r"[A-Za-z0-9-]+")
+#: Top-level domains that are also common words, as in "at boiling point in"; after "at" they need another spoken dot before them.
+COMMON_WORDS = frozenset("all am as be by can do here how in is me my new next no now one so to us you".split())
+#: Words that make "at ... point" a phrase, not an address.
+POINTERS = frozenset("a any each every no one some that the this what which".split())
 LETTER = re.compile(f"[{re.escape(''.join(LOOK_ALIKES) + INVISIBLE)}]")
 
 
@@ -127,6 +133,57 @@ def bracketed(text: str) -> Iterator[tuple[int, int, str]]:
         yield start, done, "@" if m[1] else "."
 
 
+def spoken_host(text: str, at: int, sure: bool) -> list[re.Match]:
+    """The spoken dots of the host name that starts at a place, up to its last top-level domain.
+
+    ``sure`` tells that an address stands here, whatever its host name; a plain "at" may also be prose.
+    """
+    label, dots, kept, written = LABEL.match(text, at), [], 0, False
+    first = label and label[0].lower()
+    while label:
+        end = label.end()
+        dot = SPOKEN_DOT.match(text, end)
+        label = LABEL.match(text, dot.end() if dot else end + 1) if dot or text[end:end + 1] == "." else None
+        if not dot:
+            written = written or label is not None
+        elif label:
+            same = kept > 0 and kept == len(dots) and dots[-1][1].lower() == dot[1].lower()
+            dots.append(dot)
+            name = label[0].lower()
+            if name in TOP_LEVEL_DOMAINS and (same or name not in COMMON_WORDS or sure and not written and len(dots) == 1):
+                kept = len(dots)
+    if not sure and dots and dots[0][1].lower() == "point" and first in POINTERS:
+        return []
+    return dots[:kept] if kept or written or not sure else dots
+
+
+def spoken(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits for spoken signs of addresses: the "at", and the dots in the name before it and the host name after it."""
+    dots, done = list(SPOKEN_DOT.finditer(text)), 0
+    if not dots:
+        return
+    ends = [dot.end() for dot in dots]
+    for at in SPOKEN_AT.finditer(text):
+        if at.start() < done:
+            continue
+        host = spoken_host(text, at.end(), at[1] is None or at[1].lower() != "at")
+        if at[1] and not host:
+            continue
+        # People use one word for all dots; "contact point jane@..." is no name with a dot.
+        words = {dot[1].lower() for dot in host} or set(DOTS) - {"point"}
+        start, name = at.start(), []
+        for i in reversed(range(bisect_right(ends, start))):
+            if dots[i].start() < done or dots[i][1].lower() not in words or not LOCAL.issuperset(text[ends[i]:start]):
+                break
+            name.append(dots[i])
+            start = dots[i].start()
+        yield from ((*dot.span(), ".") for dot in reversed(name))
+        if at[1]:
+            yield *at.span(), "@"
+        yield from ((*dot.span(), ".") for dot in host)
+        done = host[-1].end() if host else at.end()
+
+
 def spelled(text: str) -> Iterator[tuple[int, int, str]]:
     """Edits for numbers with spelled digits; blanks after the last digit stay."""
     if not SPELLED_PAIR.search(text.lower()):
@@ -151,9 +208,7 @@ def undisguise_signs(text: str) -> Rewritten:
     lower = now.text.lower()
     if not any(word in lower for word in DOTS):
         return now
-    now.apply([(*m.span(), "@") for m in SPOKEN.finditer(now.text)])
-    if "@" in now.text:
-        now.apply([(*m.span(), ".") for m in SPOKEN_DOT.finditer(now.text) if "@" in now.text[max(0, m.start() - 80):m.start()]])
+    now.apply(list(spoken(now.text)))
     return now
 
 

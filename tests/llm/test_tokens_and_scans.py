@@ -131,6 +131,13 @@ def test_random_strings_are_told_from_words_and_digests(spark):
     ("call one 5 5 5 0 1 2 3 4 eight now", "phone", "one 5 5 5 0 1 2 3 4 eight"),
     ('call "one 5 5 5 0 1 2 3 4 8"', "phone", "one 5 5 5 0 1 2 3 4 8"),
     ("call 5 5 5 one 2 3 4 5 6 7", "phone", "5 5 5 one 2 3 4 5 6 7"),
+    *((f"mail jane at example dot {name} please", "email", f"jane at example dot {name}") for name in "ca au pl br jp se biz co museum".split()),
+    ("mail jane at example dot co dot in please", "email", "jane at example dot co dot in"),
+    ("escribe a jane arroba example punto me hoy", "email", "jane arroba example punto me"),
+    ("mail jane dot doe at example dot com", "email", "jane dot doe at example dot com"),
+    ("mail jane dot m dot doe (at) example.com", "email", "jane dot m dot doe (at) example.com"),
+    ("contact point jane at example dot com", "email", "jane at example dot com"),
+    ("mail jane@example dot com point taken", "email", "jane@example dot com"),
 ])
 def test_disguised_data_is_found_in_the_source(text, kind, span):
     base, more = private_data.find(text)
@@ -138,7 +145,8 @@ def test_disguised_data_is_found_in_the_source(text, kind, span):
 
 
 def test_clean_prose_has_no_private_data():
-    for text in ("We met at noon. The dot is small; one, two, three.", "un un un un un un un un un un un", "", "part one 2019-03-04 12:30:15", "one (1) or two [2]", "版本 3.2 at 10:30"):
+    for text in ("We met at noon. The dot is small; one, two, three.", "un un un un un un un un un un un", "", "part one 2019-03-04 12:30:15", "one (1) or two [2]",
+                 "Water at boiling point in a pot; we left at that point it was late.", "版本 3.2 at 10:30"):
         assert private_data.find(text) == ([], [])
 
 
