@@ -212,8 +212,15 @@ def undisguise_signs(text: str) -> Rewritten:
     return now
 
 
+def beyond(found: list[Span], others: list[Span]) -> list[Span]:
+    """The spans of ``found`` that overlap none of ``others``, or hold one of the same kind and reach beyond it."""
+    known = set(others)
+    return [(k, s, e) for k, s, e in found if (k, s, e) not in known
+            and (not (near := [o for o in others if s < o[2] and o[1] < e]) or any(kind == k and s <= start and end <= e for kind, start, end in near))]
+
+
 def find(text: str) -> tuple[list[Span], list[Span]]:
-    """The plain spans of a text, and those found only behind a disguise.
+    """The plain spans of a text, and those found only behind a disguise, also where a plain span is a part of one.
 
     Spelled digits are read last and apart, so that a number word beside an address does not hide it.
     """
@@ -224,12 +231,12 @@ def find(text: str) -> tuple[list[Span], list[Span]]:
     digits = list(spelled(now.text))
     now.apply(digits)
     if digits:
-        found += apart([(kind, *now.source(start, end)) for kind, start, end in plain(now.text)], found)
+        found += beyond([(kind, *now.source(start, end)) for kind, start, end in plain(now.text)], found or base)
     if now.text == text:
         return base, []
     numbers = [("phone", *now.source(*m.span())) for m in re.finditer(r"(?<![0-9])[0-9]{10,15}(?![0-9])", now.text)]
-    numbers = [(kind, start, end) for kind, start, end in apart(numbers, base + found) if not text[start:end].isdigit()]
-    return base, apart(found, base) + numbers
+    numbers = apart([(kind, start, end) for kind, start, end in numbers if not text[start:end].isdigit()], base + found)
+    return base, beyond(found, base) + numbers
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

@@ -144,6 +144,22 @@ def test_disguised_data_is_found_in_the_source(text, kind, span):
     assert base == [] and [(k, text[s:e]) for k, s, e in more] == [(kind, span)]
 
 
+@pytest.mark.parametrize("text, part, whole", [  # made-up people and numbers
+    ("mail jаne@example.com now", "ne@example.com", "jаne@example.com"),
+    ("mail jane dot doe@example.com now", "doe@example.com", "jane dot doe@example.com"),
+    ("mail jane@mail.example dot com now", "jane@mail.example", "jane@mail.example dot com"),
+    ("call +1 555 123 456 seven now", "+1 555 123 456", "+1 555 123 456 seven"),
+])
+def test_a_disguised_span_that_reaches_beyond_a_plain_one_is_added(text, part, whole):
+    base, more = private_data.find(text)
+    assert [text[s:e] for _, s, e in base] == [part] and [text[s:e] for _, s, e in more] == [whole]
+
+
+def test_plain_data_is_listed_once():
+    text = "Contact point jane@example.com; jаr (at) 10.1.2.3, +1 555 123 4567."
+    assert [k for k, *_ in private_data.find(text)[0]] == ["email", "ip", "phone"] and private_data.find(text)[1] == []
+
+
 def test_clean_prose_has_no_private_data():
     for text in ("We met at noon. The dot is small; one, two, three.", "un un un un un un un un un un un", "", "part one 2019-03-04 12:30:15", "one (1) or two [2]",
                  "Water at boiling point in a pot; we left at that point it was late.", "版本 3.2 at 10:30"):
