@@ -63,4 +63,4 @@ def groups(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with all its columns."""
-    return keep_decided(docs, groups(store(digests(docs), "digests")).select("doc_id", "kept"))
+    return keep_decided(docs, lambda rows: groups(store(digests(rows), "digests")).select("doc_id", "kept"))

@@ -210,4 +210,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """One document of each component, with all its columns."""
-    return keep_decided(docs, near_duplicates(docs).select("doc_id", "kept"))
+    return keep_decided(docs, lambda rows: near_duplicates(rows).select("doc_id", "kept"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,19 +62,24 @@ def with_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFra
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS * 5 else ids, column, "left_semi")
 
 
-def keep_decided(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``decided`` (``doc_id, kept``; one row per document) keeps.
+def keep_decided(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` (from documents to ``doc_id, kept``, one row per document) keeps.
 
-    Rows that repeat both id and text cannot be told apart by id, so those are
-    reduced to one by grouping.
+    An id that stands on several rows does not tell them apart.  Then rows that repeat both id and text are
+    reduced to one, and all rows are decided under new ids in the order of the old ones.
     """
-    decided = store(decided, "decisions")
-    dropped = decided.where("not kept").select("doc_id").distinct()
-    twice = store(decided.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    stays = without_ids(docs, dropped)
+    twice = store(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if twice.isEmpty():
-        return stays
-    return without_ids(stays, twice).unionByName(with_ids(stays, twice).dropDuplicates(["doc_id", "text"]))
+        return _kept(docs, decide)
+    rows = without_ids(docs, twice).unionByName(with_ids(docs, twice).dropDuplicates(["doc_id", "text"]))
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = rows.orderBy("doc_id", "text").select(number.alias("doc_id"), "text", F.struct("*").alias("document"))
+    return _kept(store(rows, "numbered"), decide).select("document.*")
+
+
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same for documents whose ids differ."""
+    return without_ids(docs, store(decide(docs), "decisions").where("not kept").select("doc_id"))
 
 
 def whole_text(column: str = "text") -> Column:

@@ -60,6 +60,15 @@ def test_exact_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in exact_dedup.kept_documents(twice).collect()) == sorted(i for i in want if want[i][3])
 
 
+@pytest.mark.parametrize("job", [exact_dedup.kept_documents, near_dedup.kept_documents])
+def test_a_repeated_id_does_not_drop_its_other_text(spark, job):
+    copied, unique, other, nameless = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    texts = [(1, copied), (2, copied), (2, unique), (2, unique), (3, other), (None, nameless)]
+    kept = job(frame(spark, [(i, text, "", "", "", "", "") for i, text in texts]))
+    assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, copied), (2, unique), (3, other), (None, nameless)} and kept.count() == 4
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 def test_frequent_lines_equal_brute_force(spark, batches):
     docs = rows()
