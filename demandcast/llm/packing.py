@@ -8,14 +8,16 @@ long items even each other out.  What does not fit is cut, and its rest waits on
 Each partition packs its own items from a bounded pool.  What is open at its end is cut
 at powers of two, lengths that trainers take without padding.
 
-Defined cases: a null or empty text is its end id alone; repeated rows are packed one
+Conversations are packed by turns: only the turns of chosen roles bear loss.
+
+Defined cases: a null or empty text, or one without turns, is its end id alone; repeated rows are packed one
 by one; an item without tokens is not placed; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,7 +87,7 @@ class Packer:
         key, ids, loss, start, whole = self.items[slot]
         stop = min(len(ids), start + int(self.left[0]), int(np.searchsorted(loss, loss[start] + self.left[2], side="right")) - 1)
         if stop > start:
-            self.pieces.append((key, ids, start, stop, whole, int(loss[stop] - loss[start])))
+            self.pieces.append((key, ids, start, stop, whole, loss))
             self.left -= stop - start, 1, loss[stop] - loss[start]
         if stop < len(ids):
             self._put(slot, (key, ids, loss, stop, whole))
@@ -101,9 +103,8 @@ class Packer:
         for key, ids, start, stop, whole, loss in pieces:
             while start < stop:
                 end = min(stop, start + lengths[0] - at)
-                part = loss if len(lengths) == 1 else round(loss * (end - start) / (stop - start))
-                yield key, start, ids[start:end], whole, self.next_id, at, part
-                at, start, loss = at + end - start, end, loss - part
+                yield key, start, ids[start:end], whole, self.next_id, at, int(loss[end] - loss[start])
+                at, start = at + end - start, end
                 if at == lengths[0] and len(lengths) > 1:
                     lengths, at, self.next_id = lengths[1:], 0, self.next_id + 1
         if pieces:
@@ -118,7 +119,15 @@ class Packer:
         yield from self._close([1 << bit for bit in reversed(range(filled.bit_length())) if filled >> bit & 1])
 
 
-def _pack_texts(path: str, room: Room) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def turn_ids(turns: list[dict] | None, encode: Callable[[str], bytes], loss_roles: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a conversation, each turn encoded by itself, and which of them bear loss; the end id does as the last turn does."""
+    turns = [turn for turn in turns or [] if turn]
+    parts = [np.frombuffer(encode(turn["text"] or ""), "<u4") for turn in turns]
+    bears = [turn["role"] in loss_roles for turn in turns]
+    return np.concatenate([*parts, np.array([END_ID], "<u4")]), np.repeat([*bears, bears[-1] if bears else False], [*map(len, parts), 1])
+
+
+def _pack_texts(path: str, room: Room, loss_roles: frozenset[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path).encode, np.array([END_ID], "<u4").tobytes()
         packer = Packer(room, first_id=TaskContext.get().partitionId() << 32)
@@ -129,17 +138,23 @@ def _pack_texts(path: str, room: Room) -> Callable[[Iterator[pa.RecordBatch]], I
         for batch in batches:
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found += rows(packer.add(doc_id, np.frombuffer(encode(text.as_py()) + end, "<u4")))
+                if loss_roles is None:
+                    found += rows(packer.add(doc_id, np.frombuffer(encode(text.as_py()) + end, "<u4")))
+                else:
+                    found += rows(packer.add(doc_id, *turn_ids(text.as_py(), encode, loss_roles)))
             yield table(found)
         yield table(rows(packer.finish()))
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, room: Room = Room()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, room: Room = Room(), turns: str | None = None,
+                   loss_roles: Iterable[str] = ("assistant",)) -> DataFrame:
     """Tokenise and pack texts: one row per piece, with its place in its document and in its sequence.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, loss_tokens``.
-    Every token of plain text bears loss.  Nothing is shuffled.
+    Every token of plain text bears loss.  ``turns`` names a column of conversations to pack instead of the
+    texts, an array of structs with ``role`` and ``text``; there only the turns of ``loss_roles`` bear loss.
+    Nothing is shuffled.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return rows.mapInArrow(_pack_texts(tokenizer_path(tokenizer), room), PIECES)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(turns) if turns else whole_text()).alias("text"))
+    return rows.mapInArrow(_pack_texts(tokenizer_path(tokenizer), room, frozenset(loss_roles) if turns else None), PIECES)

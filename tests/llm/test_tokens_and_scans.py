@@ -61,6 +61,24 @@ def test_packer_keeps_all_three_limits():
     assert all(u[0] <= 64 and u[1] <= 5 and u[2] <= 30 for u in used.values())
 
 
+def test_conversations_are_packed_with_loss_on_answers_only(spark):
+    # Made-up turns.
+    talks = [(i, [("user", f"what is {i} and more " * (i % 7)), ("assistant", f"it is {i} " * (i % 5 + 1))]) for i in range(80)]
+    talks += [(80, None), (81, []), (82, [("assistant", None), ("user", "thanks")])]
+    table = spark.createDataFrame(talks, "doc_id long, talk array<struct<role: string, text: string>>").coalesce(1)
+    room = packing.Room(tokens=128, segments=16, loss_tokens=40)
+    loss, used, lengths = collections.Counter(), collections.Counter(), collections.Counter()
+    for r in packing.pack_documents(table, room=room, turns="talk").collect():
+        loss[r.doc_id] += r.loss_tokens
+        used[r.sequence_id] += r.loss_tokens
+        lengths[r.doc_id] += r.length
+    for doc_id, turns in talks:
+        sizes = [(role, len(whole_ids(text, packing.END_ID)) - 1) for role, text in turns or []]
+        assert lengths[doc_id] == sum(n for _, n in sizes) + 1
+        assert loss[doc_id] == sum(n for role, n in sizes if role == "assistant") + bool(sizes and sizes[-1][0] == "assistant")
+    assert max(used.values()) <= 40
+
+
 def test_token_files_round_trip(spark):
     docs, at = rows(), 0
     files = token_files.write_token_files(frame(spark, docs), length=128)
