@@ -13,6 +13,7 @@ from demandcast.llm import (
     private_data,
     quality_rules,
     secret_scan,
+    source_divergence,
     source_mix,
     token_counts,
     token_files,
@@ -73,3 +74,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return token_counts.count_tokens(documents(spark, folder))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language, its distance to the other sources and the words that tell it apart."""
+    return source_divergence.audit(documents(spark, folder))
