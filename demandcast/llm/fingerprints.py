@@ -58,7 +58,7 @@ def samples(df: DataFrame, first: str, second: str, keys: list[str]) -> DataFram
     df = df.withColumn("bits", F.xxhash64("word", "sample"))
     x = _unit(F.col("bits"), 0, 16) * _unit(F.col("bits"), 16, 16)
     y = _unit(F.col("bits"), 32, 12) * _unit(F.col("bits"), 44, 12)
-    df = df.where((1 - y) * x <= F.col("limit"))
+    df = df.where(F.coalesce((1 - y) * x <= F.col("limit"), F.lit(False)))
     df = df.select(*keys, "sample", "weight1", "weight2", "bits", (-F.ln(x)).alias("r"), F.ln(-F.ln(y)).alias("log_c"), _unit(F.col("bits"), 56, 8).alias("b"))
 
     def offered(weight: str) -> Column:
