@@ -3,8 +3,10 @@
 Documents are put in ascending order of id and written one file per range.  Each file
 is an Arrow stream of record batches of the same number of rows; a row is one sequence:
 
-- ``ids``: fixed-size list of token ids, the documents' ids one after the other;
-- ``mask``: fixed-size list, 1 for a token, 2 for the last token of a document, 0 for filling;
+- ``ids``: fixed-size list of token ids, the documents' ids one after the other, in 16 bits each
+  if the vocabulary fits and else in 32;
+- ``ends``: fixed-size list of single bits, set for the last token of a document; what follows a
+  file's last set bit is filling;
 - ``doc_ids``: the documents that end in the sequence.
 
 As all lists have one length, any sequence of a memory-mapped file is reached by
@@ -39,9 +41,10 @@ LENGTH, BATCH_ROWS = 2048, 256
 DOCUMENTS = "path string, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-def schema(length: int = LENGTH) -> pa.Schema:
-    """The columns of a token file."""
-    return pa.schema([("ids", pa.list_(pa.int32(), length)), ("mask", pa.list_(pa.int8(), length)), ("doc_ids", pa.list_(pa.int64()))])
+def schema(length: int = LENGTH, vocabulary: int = 1 << 16) -> pa.Schema:
+    """The columns of a token file, for ids below ``vocabulary``."""
+    kind = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(kind, length)), ("ends", pa.list_(pa.bool_(), length)), ("doc_ids", pa.list_(pa.int64()))])
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -51,8 +54,8 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 class TokenFile:
     """Writes documents to one file, batch by batch."""
 
-    def __init__(self, sink, length: int = LENGTH):
-        self.length, self.schema = length, schema(length)
+    def __init__(self, sink, length: int = LENGTH, vocabulary: int = 1 << 16):
+        self.length, self.schema = length, schema(length, vocabulary)
         self.writer = pa.ipc.new_stream(sink, self.schema)
         self.parts, self.ends, self.held, self.total = [], [], 0, 0
 
@@ -67,11 +70,10 @@ class TokenFile:
     def _write(self, rows: int) -> None:
         """Write so many sequences of what is held, in batches; missing tokens are filling."""
         ids, size = np.concatenate(self.parts), rows * self.length
-        mask = np.ones(len(ids), np.int8)
-        mask[[end for end, _ in self.ends]] = 2
         now, self.parts, self.held = ids[:size], [ids[size:]], max(0, len(ids) - size)
-        tokens, marks = np.zeros(size, np.int32), np.zeros(size, np.int8)
-        tokens[:len(now)], marks[:len(now)] = now, mask[:size]
+        tokens, marks = np.zeros(size, self.schema.field("ids").type.value_type.to_pandas_dtype()), np.zeros(size, bool)
+        tokens[:len(now)] = now
+        marks[[end for end, _ in self.ends if end < size]] = True
         done = [(end, doc_id) for end, doc_id in self.ends if end < size]
         self.ends = [(end - size, doc_id) for end, doc_id in self.ends if end >= size]
         offsets = np.searchsorted([end for end, _ in done], np.arange(rows + 1) * self.length).astype(np.int32)
@@ -97,17 +99,18 @@ def documents_in(source) -> Iterator[tuple[int | None, np.ndarray]]:
     """The documents of an open token file, in order."""
     rest: list[np.ndarray] = []
     for batch in pa.ipc.open_stream(source):
-        ids, mask = (batch.column(name).flatten().to_numpy() for name in ("ids", "mask"))
+        ids, ends = batch.column("ids").flatten().to_numpy(), batch.column("ends").flatten().to_numpy(zero_copy_only=False)
         start = 0
-        for end, doc_id in zip((np.flatnonzero(mask == 2) + 1).tolist(), batch.column("doc_ids").flatten().to_pylist()):
+        for end, doc_id in zip((np.flatnonzero(ends) + 1).tolist(), batch.column("doc_ids").flatten().to_pylist()):
             yield doc_id, np.concatenate([*rest, ids[start:end]])
             start, rest = end, []
-        rest.append(ids[start:][mask[start:] > 0].copy())
+        rest.append(ids[start:].copy())
 
 
 def _write_partition(folder: str, path: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, out = encoder(path).encode, np.array([END_ID], "<u4").tobytes(), None
+        vocabulary = encoder(path).tokenizer.get_vocab_size()
         # Each attempt writes a file of its own; only those of attempts that succeed are ever listed.
         name = f"{folder}/tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.arrow"
         for batch in batches:
@@ -116,7 +119,7 @@ def _write_partition(folder: str, path: str, length: int) -> Callable[[Iterator[
                     system, target = _open(name)
                     system.create_dir(target.rpartition("/")[0], recursive=True)
                     sink = system.open_output_stream(target)
-                    out = TokenFile(sink, length)
+                    out = TokenFile(sink, length, vocabulary)
                 out.add(doc_id, np.frombuffer(encode(text.as_py()) + end, "<u4"))
         if out:
             out.close()

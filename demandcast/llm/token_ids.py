@@ -3,7 +3,7 @@
 Such a tokenizer never merges across the start of a run of blanks, nor before the
 last space of one.  A text can therefore be cut at its spaces and each piece, with
 the space before it, has the same ids wherever it stands.  Only texts with a space
-between two blanks are encoded whole.  The parts of a piece go to the tokenizer's merge
+between two blanks, or with the name of a special token, are encoded whole.  The parts of a piece go to the tokenizer's merge
 table directly, once for every word.
 """
 
@@ -49,7 +49,7 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.part = lru_cache(100_000)(self._merged)
 
@@ -77,7 +77,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        if BLANK_SPACE_BLANK.search(text):
+        if BLANK_SPACE_BLANK.search(text) or any(special in text for special in self.specials):
             return self.whole(text)
         first, *rest = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))

@@ -9,22 +9,27 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from demandcast.llm import packing, private_data, secret_scan, token_counts, token_files
 from demandcast.llm.token_ids import encoder, tokenizer_path
 from tests.llm.samples import SCHEMA, frame, rows
 
 
+#: A tokenizer as its library loads it, with no setting changed.
+PLAIN = Tokenizer.from_file(tokenizer_path())
+
+
 def whole_ids(text: str | None, end: int) -> np.ndarray:
-    return np.append(np.frombuffer(encoder(tokenizer_path()).whole(text or ""), "<u4"), np.uint32(end))
+    return np.array([*PLAIN.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
 def test_remembered_words_give_the_tokenizers_ids():
     rng, encode = random.Random(1), encoder(tokenizer_path())
-    parts = ["a", "b's", "é", " ", " ", "\n", "\t", ".", "1", "\xa0", "\x1c", "'ll", "　", "word", "漢"]
+    parts = ["a", "b's", "é", " ", " ", "\n", "\t", ".", "1", "\xa0", "\x1c", "'ll", "　", "word", "漢", "<|endoftext|>"]
     for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
-        assert encode.encode(text) == encode.whole(text), repr(text)
+        assert np.frombuffer(encode.encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packed_pieces_cover_every_document_once(spark):
@@ -81,6 +86,7 @@ def test_conversations_are_packed_with_loss_on_answers_only(spark):
 
 def test_token_files_round_trip(spark):
     docs, at = rows(), 0
+    docs.append((len(docs), "spelled <|endoftext|> out", "", "", "", "", ""))
     files = token_files.write_token_files(frame(spark, docs), length=128)
     found = sorted(token_files.read_documents(files).collect(), key=lambda r: r.start)
     for r, (doc_id, text, *_) in zip(found, docs, strict=True):
