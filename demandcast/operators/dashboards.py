@@ -60,6 +60,11 @@ def staffing_heatmap(occ: DataFrame, as_of: dt.datetime, limit: int = 10_000) ->
     return top_rows(agg, ["hour", "day_of_week"], limit)
 
 
+def staffing_heatmap_by_hospital(occ: DataFrame, as_of: dt.datetime) -> DataFrame:
+    w = trailing(occ, "snapshot_ts", as_of, "28 DAYS")
+    return w.groupBy("hospital_id", "hour", "day_of_week").agg(F.avg(_dbl("patients_per_staff")).alias("avg_patients_per_staff"))
+
+
 def capacity_panel(occ: DataFrame, as_of: dt.datetime, limit: int = 50,
                    critical: float = config.CRITICAL_THRESHOLD) -> DataFrame:
     w = trailing(occ.where("is_capacity_alert"), "snapshot_ts", as_of, "24 HOURS")

@@ -198,7 +198,8 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
                              split_at: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=UTC)) -> DataFrame:
     """Build the hourly marts from batches landed before ``split_at``, load the rest, refresh incrementally.
 
-    Returns the refreshed ER wait mart as stored.
+    Returns the refreshed ER wait mart as stored.  Marts are stored by month, and months without a
+    changed row keep their files.
     """
     root = new_run_dir(spark, "warehouse")
     job = ingest.IngestJob(spark, root, ingest.lookups_of(spark, base), gate=False)
@@ -222,8 +223,8 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
     def mpath(name: str) -> str:
         return os.path.join(root, "marts", name)
 
-    storage.overwrite_table(spark, marts.er_wait_rolling(fact("er_visits")), mpath("er_wait_rolling"))
-    storage.overwrite_table(spark, marts.ambulance_by_zone_hour(fact("dispatch")), mpath("ambulance_by_zone_hour"))
+    storage.replace_changed_months(spark, marts.er_wait_rolling(fact("er_visits")), mpath("er_wait_rolling"), "hour_bucket")
+    storage.replace_changed_months(spark, marts.ambulance_by_zone_hour(fact("dispatch")), mpath("ambulance_by_zone_hour"), "hour_bucket")
 
     def snaps() -> DataFrame:
         stored = storage.read_table(spark, job.fact_path("utilization"))
@@ -231,7 +232,7 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
             return loading.latest_snapshots(raw["utilization"].limit(0)).drop("landed_at")
         return stored.drop(storage.MONTH, "landed_at")
 
-    storage.overwrite_table(spark, marts.occupancy_hourly(snaps(), hosp), mpath("occupancy_hourly"))
+    storage.replace_changed_months(spark, marts.occupancy_hourly(snaps(), hosp), mpath("occupancy_hourly"), "snapshot_ts")
 
     report = job.run(late)
     new_batches = report.where(F.col("status") == "loaded").select("source_table", "batch_id")
@@ -247,24 +248,24 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
         return (v or dt.datetime(2024, 1, 1)).replace(tzinfo=UTC)
 
     er_all = fact("er_visits")
-    er = refresh_er_wait(spark.read.parquet(mpath("er_wait_rolling")), er_all,
+    er = refresh_er_wait(spark.read.parquet(mpath("er_wait_rolling")).drop(storage.MONTH), er_all,
                          changed_from("er_visits", "arrival_ts"), latest_of(er_all, "arrival_ts"))
-    storage.overwrite_table(spark, er, mpath("er_wait_rolling"))
+    storage.replace_changed_months(spark, er, mpath("er_wait_rolling"), "hour_bucket")
 
     d_all = fact("dispatch")
     d_cut = _cut(changed_from("dispatch", "dispatch_ts"), latest_of(d_all, "dispatch_ts"))
-    amb = refresh_by_hour(spark.read.parquet(mpath("ambulance_by_zone_hour")),
+    amb = refresh_by_hour(spark.read.parquet(mpath("ambulance_by_zone_hour")).drop(storage.MONTH),
                           marts.ambulance_by_zone_hour(d_all.where(hour_floor("dispatch_ts") >= d_cut)),
                           "hour_bucket", d_cut)
-    storage.overwrite_table(spark, amb, mpath("ambulance_by_zone_hour"))
+    storage.replace_changed_months(spark, amb, mpath("ambulance_by_zone_hour"), "hour_bucket")
 
     s_all = snaps()
     s_cut = _cut(changed_from("utilization", "snapshot_ts"), latest_of(s_all, "snapshot_ts"))
-    occ = refresh_by_hour(spark.read.parquet(mpath("occupancy_hourly")),
+    occ = refresh_by_hour(spark.read.parquet(mpath("occupancy_hourly")).drop(storage.MONTH),
                           marts.occupancy_hourly(s_all.where(hour_floor("snapshot_ts") >= s_cut), hosp),
                           "snapshot_ts", s_cut)
-    storage.overwrite_table(spark, occ, mpath("occupancy_hourly"))
-    return spark.read.parquet(mpath("er_wait_rolling"))
+    storage.replace_changed_months(spark, occ, mpath("occupancy_hourly"), "snapshot_ts")
+    return spark.read.parquet(mpath("er_wait_rolling")).drop(storage.MONTH)
 
 
 def _cut(changed: dt.datetime | None, latest: dt.datetime, lookback: str = "48 HOURS") -> F.Column:
@@ -281,8 +282,6 @@ def _payload_schema(feed: str) -> T.StructType:
     """The feed's columns with timestamps read as text (parsed afterwards)."""
     fields = []
     for f in schema_of(feed).fields:
-        if f.name == "landed_at":
-            continue
         typ = T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType
         fields.append(T.StructField(f.name, typ))
     return T.StructType(fields)
@@ -292,17 +291,20 @@ def _parse_ts(col: F.Column) -> F.Column:
     return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in PAYLOAD_TS_FORMATS])
 
 
-def expand_payloads(letters: DataFrame, feed: str) -> DataFrame:
-    """Payload JSON expanded to the feed's columns; missing or unconvertible fields are NULL."""
+def expand_payloads(letters: DataFrame, feed: str, keep: tuple[str, ...] = ("dlq_id",), landed: bool = False) -> DataFrame:
+    """Payload JSON expanded to the feed's columns beside ``keep``; missing or unconvertible fields are NULL.
+
+    The landing instant is only wanted where the order of landing still matters.
+    """
     schema = _payload_schema(feed)
     parsed = letters.withColumn("_p", F.from_json("payload", schema, {"mode": "PERMISSIVE"}))
     cols = []
     for f in schema_of(feed).fields:
-        if f.name == "landed_at":
+        if f.name == "landed_at" and not landed:
             continue
         c = F.col(f"_p.{f.name}")
         cols.append((_parse_ts(c) if isinstance(f.dataType, T.TimestampType) else c).alias(f.name))
-    return parsed.select("dlq_id", *cols)
+    return parsed.select(*keep, *cols)
 
 
 def pending_letters(letters: DataFrame, feed: str, limit: int = 1000) -> DataFrame:
@@ -322,12 +324,11 @@ FEED_TS = {"admissions": "admit_ts", "er_visits": "arrival_ts", "dispatch": "dis
            "utilization": "snapshot_ts"}
 
 
-def replay_outcomes(wh: Warehouse, letters: DataFrame, as_of: dt.datetime, limit: int = 1000,
+def replay_outcomes(lookups: loading.Lookups, letters: DataFrame, as_of: dt.datetime, limit: int = 1000,
                     include_late: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Retry pending letters once: (statuses, new fact rows per feed).
+    """Retry pending letters once: (statuses, rows for each feed's fact).
 
-    A letter succeeds when its expanded row passes its feed's reject rules; it
-    is then loaded unless its identity is already in the fact.
+    A letter succeeds when its expanded row passes its feed's reject rules.
     """
     statuses, new_rows = [], {}
     for feed, ts in FEED_TS.items():
@@ -337,7 +338,7 @@ def replay_outcomes(wh: Warehouse, letters: DataFrame, as_of: dt.datetime, limit
         rows = expand_payloads(sel, feed).withColumn(
             "batch_id", F.coalesce("batch_id", F.lit(config.ZERO_BATCH_ID))
         ).withColumn("landed_at", ts_lit(as_of))
-        checked = loading.with_reject_reasons(rows, feed, wh.lookups)
+        checked = loading.with_reject_reasons(rows, feed, lookups)
         ok = F.size("reasons") == 0
         statuses.append(checked.select(
             "dlq_id", F.lit(feed).alias("source_table"),
@@ -346,35 +347,52 @@ def replay_outcomes(wh: Warehouse, letters: DataFrame, as_of: dt.datetime, limit
         ))
         good = checked.where(ok)
         if feed == "utilization":
-            new_rows[feed] = loading.latest_snapshots(good)
+            new_rows[feed] = loading.latest_snapshots(good).drop("landed_at")
         else:
-            fact = loading.FACT_PROJECTIONS[feed](good)
-            have = wh.fact(feed).select("source_record_id", ts)
-            new_rows[feed] = fact.join(have, ["source_record_id", ts], "left_anti").dropDuplicates(
-                ["source_record_id", ts])
+            first = Window.partitionBy("source_record_id", ts).orderBy("dlq_id")
+            new_rows[feed] = loading.FACT_PROJECTIONS[feed](good.withColumn("_n", F.row_number().over(first)).where("_n = 1"))
     out = statuses[0]
     for s in statuses[1:]:
         out = out.unionByName(s)
     return out, new_rows
 
 
+def _add_replayed(feed: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """A fact with replayed rows: snapshots replace those of their hour, events only add identities it lacks."""
+    if feed == "utilization":
+        return old.join(new.select(*loading.SNAPSHOT_KEY), loading.SNAPSHOT_KEY, "left_anti").select(*new.columns).unionByName(new)
+    identity = ["source_record_id", FEED_TS[feed]]
+    return old.unionByName(new.join(old.select(*identity), identity, "left_anti").select(*old.columns))
+
+
 def dead_letter_replay(spark: SparkSession, base: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
-                       limit: int = 1000, include_late: bool = False) -> DataFrame:
-    """Retry pending letters once; write the new facts and the updated letters; return statuses."""
-    wh = Warehouse(spark, base, as_of)
-    letters = wh.raw("dead_letters")
-    statuses, new_rows = replay_outcomes(wh, letters, as_of, limit, include_late)
-    root = new_run_dir(spark, "warehouse")
+                       limit: int = 1000, include_late: bool = False, root: str | None = None) -> DataFrame:
+    """Retry pending letters once against the facts and letters stored below ``root``; return statuses.
+
+    Without a folder a new one is taken; tables it lacks are stored first, from the landed feeds.  Facts are
+    written before letters, so after a stop the next run selects the same letters and adds no row twice.
+    """
+    wh, root = Warehouse(spark, base, as_of), root or new_run_dir(spark, "warehouse")
+    path = os.path.join(root, "dead_letter_queue")
+    letters = storage.read_table(spark, path, schema_of("dead_letters"))
+    if letters is None:
+        letters = wh.raw("dead_letters")
+    statuses, new_rows = replay_outcomes(wh.lookups, letters, as_of, limit, include_late)
+    statuses = storage.stored(statuses, new_run_dir(spark, "replayed"))
     for feed, rows in new_rows.items():
-        storage.rewrite_months(spark, rows, os.path.join(root, loading.FACT_TABLES[feed] + "_replayed"),
-                               FEED_TS[feed], lambda old, new: old.unionByName(new))
+        fact = os.path.join(root, loading.FACT_TABLES[feed])
+        if not storage.path_exists(spark, fact):
+            storage.replace_changed_months(spark, wh.snapshots if feed == "utilization" else wh.fact(feed), fact, FEED_TS[feed])
+        storage.rewrite_months(spark, storage.stored(rows, new_run_dir(spark, f"replayed-{feed}")), fact, FEED_TS[feed],
+                               lambda old, new, feed=feed: _add_replayed(feed, old.drop(storage.MONTH), new.drop(storage.MONTH)).transform(
+                                   storage.with_month, FEED_TS[feed]))
     st = statuses.select("dlq_id", F.col("replay_status").alias("_s"), F.col("replayed_at").alias("_r"))
     updated = letters.join(st, "dlq_id", "left").select(
         *[F.coalesce(F.col("_s"), F.col("replay_status")).alias(c) if c == "replay_status"
           else F.coalesce(F.col("_r"), F.col("replayed_at")).alias(c) if c == "replayed_at" else F.col(c)
           for c in letters.columns]
     )
-    storage.overwrite_table(spark, updated, os.path.join(root, "dead_letter_queue"))
+    storage.overwrite_table(spark, updated, path)
     return statuses
 
 

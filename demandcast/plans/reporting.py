@@ -83,6 +83,10 @@ def staffing_heatmap(spark: SparkSession, base: str, as_of: dt.datetime = config
     return dash.staffing_heatmap(Warehouse(spark, base).occupancy_hourly, as_of)
 
 
+def staffing_heatmap_by_hospital(spark: SparkSession, base: str, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    return dash.staffing_heatmap_by_hospital(Warehouse(spark, base).occupancy_hourly, as_of)
+
+
 def capacity_panel(spark: SparkSession, base: str, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     return dash.capacity_panel(Warehouse(spark, base).occupancy_hourly, as_of)
 

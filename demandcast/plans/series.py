@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from demandcast.functions.time import hour_floor, ts_lit
 from demandcast.operators import evaluation as ev
 from demandcast.operators import timeseries as tsx
 from demandcast.plans.warehouse import Warehouse
+from demandcast.session import new_run_dir
+from demandcast.sources import storage
 
 UTC = dt.timezone.utc
 AMBULANCE_FEATURES = ["y", "temp_c", "precip_mm", "hour_sin", "hour_cos", "is_weekend"]
@@ -120,6 +123,11 @@ def er_wait_series(spark: SparkSession, base: str, keys: list[str] | None = ("ho
     return er_wait_series_of(Warehouse(spark, base), keys)
 
 
+def er_wait_series_pooled(spark: SparkSession, base: str) -> DataFrame:
+    """One hourly series for the whole region: the mean over the hospitals' means."""
+    return er_wait_series_of(Warehouse(spark, base), None)
+
+
 def ambulance_series(spark: SparkSession, base: str) -> DataFrame:
     return ambulance_series_of(Warehouse(spark, base))
 
@@ -194,6 +202,15 @@ def drift_check(spark: SparkSession, base: str, as_of: dt.datetime = config.DEFA
     return ev.drift_check(rolling_mape(spark, base, as_of))
 
 
-def promote_models(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
-    reg = Warehouse(spark, base).raw("model_registry")
-    return ev.promote(reg, force).drop("candidate_id")
+def promote_models(spark: SparkSession, base: str, force: bool = False, root: str | None = None) -> DataFrame:
+    """Decide on each model's newest version, and set ``is_active`` in the registry of the warehouse folder ``root``.
+
+    Without a folder a new one is taken; a registry not yet stored there starts with the given rows.
+    """
+    path = os.path.join(root or new_run_dir(spark, "warehouse"), "model_registry")
+    registry = storage.read_table(spark, path)
+    if registry is None:
+        registry = Warehouse(spark, base).raw("model_registry")
+    decided = storage.stored(ev.promote(registry, force), new_run_dir(spark, "promotions"))
+    storage.overwrite_table(spark, ev.apply_promotion(registry, decided), path)
+    return decided.drop("candidate_id")

@@ -92,6 +92,32 @@ def rewrite_months(
     return months
 
 
+def _month_digests(table: DataFrame) -> DataFrame:
+    """One row per month with a digest of its rows that does not depend on their order."""
+    row = F.xxhash64(*sorted(c for c in table.columns if c != MONTH)).cast("decimal(38, 0)")
+    return table.groupBy(MONTH).agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
+
+
+def replace_changed_months(spark: SparkSession, df: DataFrame, path: str, ts_col: str) -> list[str]:
+    """Make the monthly table at ``path`` hold ``df`` in the months of ``df``, and return those that were rewritten.
+
+    Months whose rows are the same already keep their files.
+    """
+    stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    columns = with_month(df, ts_col)
+    columns.write.partitionBy(MONTH).parquet(stage)
+    staged = spark.read.schema(columns.schema).parquet(stage)
+    changed = _month_digests(staged)
+    if path_exists(spark, path):
+        changed = changed.exceptAll(_month_digests(spark.read.schema(columns.schema).parquet(path)))
+    # One row per month: bounded by the calendar, not by data volume.
+    months = sorted(r[0] for r in changed.select(MONTH).collect() if r[0] is not None)
+    if months or not path_exists(spark, path):
+        staged.where(F.col(MONTH).isin(months)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    remove_own(spark, stage)
+    return months
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to an unpartitioned table."""
     df.write.mode("append").parquet(path)
