@@ -220,11 +220,18 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
             return loading.FACT_PROJECTIONS[feed](empty)
         return stored.drop(storage.MONTH)
 
-    def mpath(name: str) -> str:
-        return os.path.join(root, "marts", name)
+    times = {"er_wait_rolling": "hour_bucket", "ambulance_by_zone_hour": "hour_bucket", "occupancy_hourly": "snapshot_ts"}
+    schemas: dict[str, T.StructType] = {}
+
+    def put(name: str, df: DataFrame) -> None:
+        schemas[name] = df.schema
+        storage.replace_changed_months(spark, df, os.path.join(root, "marts", name), times[name])
+
+    def mart(name: str) -> DataFrame:
+        return storage.read_months(spark, os.path.join(root, "marts", name), schemas[name])
 
-    storage.replace_changed_months(spark, marts.er_wait_rolling(fact("er_visits")), mpath("er_wait_rolling"), "hour_bucket")
-    storage.replace_changed_months(spark, marts.ambulance_by_zone_hour(fact("dispatch")), mpath("ambulance_by_zone_hour"), "hour_bucket")
+    put("er_wait_rolling", marts.er_wait_rolling(fact("er_visits")))
+    put("ambulance_by_zone_hour", marts.ambulance_by_zone_hour(fact("dispatch")))
 
     def snaps() -> DataFrame:
         stored = storage.read_table(spark, job.fact_path("utilization"))
@@ -232,7 +239,7 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
             return loading.latest_snapshots(raw["utilization"].limit(0)).drop("landed_at")
         return stored.drop(storage.MONTH, "landed_at")
 
-    storage.replace_changed_months(spark, marts.occupancy_hourly(snaps(), hosp), mpath("occupancy_hourly"), "snapshot_ts")
+    put("occupancy_hourly", marts.occupancy_hourly(snaps(), hosp))
 
     report = job.run(late)
     new_batches = report.where(F.col("status") == "loaded").select("source_table", "batch_id")
@@ -248,24 +255,24 @@ def incremental_mart_refresh(spark: SparkSession, base: str,
         return (v or dt.datetime(2024, 1, 1)).replace(tzinfo=UTC)
 
     er_all = fact("er_visits")
-    er = refresh_er_wait(spark.read.parquet(mpath("er_wait_rolling")).drop(storage.MONTH), er_all,
+    er = refresh_er_wait(mart("er_wait_rolling"), er_all,
                          changed_from("er_visits", "arrival_ts"), latest_of(er_all, "arrival_ts"))
-    storage.replace_changed_months(spark, er, mpath("er_wait_rolling"), "hour_bucket")
+    put("er_wait_rolling", er)
 
     d_all = fact("dispatch")
     d_cut = _cut(changed_from("dispatch", "dispatch_ts"), latest_of(d_all, "dispatch_ts"))
-    amb = refresh_by_hour(spark.read.parquet(mpath("ambulance_by_zone_hour")).drop(storage.MONTH),
+    amb = refresh_by_hour(mart("ambulance_by_zone_hour"),
                           marts.ambulance_by_zone_hour(d_all.where(hour_floor("dispatch_ts") >= d_cut)),
                           "hour_bucket", d_cut)
-    storage.replace_changed_months(spark, amb, mpath("ambulance_by_zone_hour"), "hour_bucket")
+    put("ambulance_by_zone_hour", amb)
 
     s_all = snaps()
     s_cut = _cut(changed_from("utilization", "snapshot_ts"), latest_of(s_all, "snapshot_ts"))
-    occ = refresh_by_hour(spark.read.parquet(mpath("occupancy_hourly")).drop(storage.MONTH),
+    occ = refresh_by_hour(mart("occupancy_hourly"),
                           marts.occupancy_hourly(s_all.where(hour_floor("snapshot_ts") >= s_cut), hosp),
                           "snapshot_ts", s_cut)
-    storage.replace_changed_months(spark, occ, mpath("occupancy_hourly"), "snapshot_ts")
-    return spark.read.parquet(mpath("er_wait_rolling")).drop(storage.MONTH)
+    put("occupancy_hourly", occ)
+    return mart("er_wait_rolling")
 
 
 def _cut(changed: dt.datetime | None, latest: dt.datetime, lookback: str = "48 HOURS") -> F.Column:

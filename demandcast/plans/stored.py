@@ -52,8 +52,7 @@ class StoredMarts:
     def open(self, name: str) -> DataFrame:
         """A mart stored by this or an earlier run."""
         schema = T.StructType.fromJson(json.loads(self.spark.read.parquet(os.path.join(self.root, "catalogue", name)).first().schema))
-        months = T.StructType([*schema.fields, T.StructField(storage.MONTH, T.StringType())])
-        return self.spark.read.schema(months).parquet(self.path(name)).drop(storage.MONTH)
+        return storage.read_months(self.spark, self.path(name), schema)
 
 
 def store_marts(spark: SparkSession, base: str, root: str, as_of: dt.datetime) -> StoredMarts:
@@ -136,8 +135,8 @@ def store_loads(spark: SparkSession, base: str, root: str, as_of: dt.datetime) -
 
 def _fact(spark: SparkSession, root: str, feed: str, months: list[str], like: DataFrame) -> DataFrame:
     """A stored fact's rows of some months."""
-    schema = storage.with_month(like, EVENT_TS[feed]).schema
-    return spark.read.schema(schema).parquet(os.path.join(root, loading.FACT_TABLES[feed])).where(F.col(storage.MONTH).isin(months)).drop(storage.MONTH)
+    table = storage.read_table(spark, os.path.join(root, loading.FACT_TABLES[feed]), storage.with_month(like, EVENT_TS[feed]).schema)
+    return like if table is None else table.where(F.col(storage.MONTH).isin(months)).drop(storage.MONTH)
 
 
 def _corrected_mart(feed: str, fact: DataFrame, old: DataFrame, months: list[str], diagnoses: DataFrame, as_of: dt.datetime) -> DataFrame:

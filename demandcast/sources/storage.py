@@ -92,6 +92,13 @@ def rewrite_months(
     return months
 
 
+def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A monthly table without its month column; one that never had rows is not stored, and reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])).parquet(path).drop(MONTH)
+
+
 def _month_digests(table: DataFrame) -> DataFrame:
     """One row per month with a digest of its rows that does not depend on their order."""
     row = F.xxhash64(*sorted(c for c in table.columns if c != MONTH)).cast("decimal(38, 0)")
@@ -112,7 +119,7 @@ def replace_changed_months(spark: SparkSession, df: DataFrame, path: str, ts_col
         changed = changed.exceptAll(_month_digests(spark.read.schema(columns.schema).parquet(path)))
     # One row per month: bounded by the calendar, not by data volume.
     months = sorted(r[0] for r in changed.select(MONTH).collect() if r[0] is not None)
-    if months or not path_exists(spark, path):
+    if months:
         staged.where(F.col(MONTH).isin(months)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
     remove_own(spark, stage)
     return months
