@@ -27,9 +27,9 @@ def weather(wh: Warehouse) -> DataFrame:
     return tsx.weather_rows(wh.raw("weather_payloads"))
 
 
-def occupancy_series_of(wh: Warehouse) -> DataFrame:
-    """Hourly mean occupancy per hospital with the hour's temperature and calendar ints."""
-    occ = wh.occupancy_hourly.groupBy(F.col("hospital_id").alias("entity"), F.col("snapshot_ts").alias("ts")).agg(
+def occupancy_series_of(wh: Warehouse, until: dt.datetime | None = None) -> DataFrame:
+    """Hourly mean occupancy per hospital (before ``until``) with the hour's temperature and calendar ints."""
+    occ = before(wh.occupancy_hourly, until, "snapshot_ts").groupBy(F.col("hospital_id").alias("entity"), F.col("snapshot_ts").alias("ts")).agg(
         F.avg(F.col("occupancy_rate").cast("double")).alias("y")
     )
     w = weather(wh).select("ts", "temp_c")

@@ -117,3 +117,21 @@ class Warehouse:
     def forecast_vs_actual(self) -> DataFrame:
         actuals = marts.hourly_actuals(self.occupancy_hourly, self.er_wait_rolling, self.fact("dispatch"))
         return marts.forecast_vs_actual(self.raw("predictions"), actuals, self.as_of)
+
+
+class OpenedWarehouse(Warehouse):
+    """A warehouse with some tables given, as stored ones; everything else is derived from these.
+
+    ``tables`` names event facts as they are stored and other tables as the attributes of :class:`Warehouse`.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.datetime, tables: dict[str, DataFrame],
+                 raw_filter: dict[str, DataFrame] | None = None):
+        super().__init__(spark, base, as_of, raw_filter)
+        self._tables = tables
+        # A cached property reads the instance's own value first.
+        vars(self).update({name: df for name, df in tables.items() if name not in loading.FACT_TABLES.values()})
+
+    def fact(self, feed: str) -> DataFrame:
+        given = self._tables.get(loading.FACT_TABLES[feed])
+        return super().fact(feed) if given is None else given
