@@ -6,7 +6,8 @@ Every text is also rewritten where it may be disguised: look-alike letters becom
 character the place it came from, so that what is found in the rewritten text is reported as a
 span of the source.
 
-Defined cases: a null or empty text has no spans; repeated rows are scanned one by one; an
+Defined cases: a null or empty text has no spans; a very long text is scanned whole; repeated rows
+are scanned one by one; only ``doc_id`` and ``text`` are read, so no further column can clash; an
 empty table gives an empty result.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from demandcast.llm.spans import Span, apart, scan
+from demandcast.llm.spans import Located, Span, apart, scan
 from demandcast.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -214,9 +215,9 @@ def undisguise_signs(text: str) -> Rewritten:
 
 def beyond(found: list[Span], others: list[Span]) -> list[Span]:
     """The spans of ``found`` that overlap none of ``others``, or hold one of the same kind and reach beyond it."""
-    known = set(others)
-    return [(k, s, e) for k, s, e in found if (k, s, e) not in known
-            and (not (near := [o for o in others if s < o[2] and o[1] < e]) or any(kind == k and s <= start and end <= e for kind, start, end in near))]
+    known, near = set(others), Located(others)
+    same = {kind: Located([other for other in others if other[0] == kind]) for kind in KINDS}
+    return [span for span in found if span not in known and (not near.overlap(*span[1:]) or same[span[0]].within(*span[1:]))]
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:

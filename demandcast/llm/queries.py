@@ -63,7 +63,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """All documents mixed to their sources' target shares, repeated or thinned, in random order."""
-    return source_mix.mix(documents(spark, folder)).select("document.*", "copy", "rate")
+    return source_mix.flat(source_mix.mix(documents(spark, folder)))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ few tokens for their length and random strings take many.  Strings of at least
 ``SHORTEST`` characters with under ``MOST_RANDOM`` characters a token are reported as
 ``random``, unless they have the form of a known digest or identifier.
 
-Defined cases: a null or empty text has no spans; repeated rows are scanned one by one; an
+Defined cases: a null or empty text has no spans; a very long text is scanned whole; repeated rows
+are scanned one by one; only ``doc_id`` and ``text`` are read, so no further column can clash; an
 empty table gives an empty result.
 """
 

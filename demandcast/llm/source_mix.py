@@ -9,8 +9,8 @@ shuffled globally.
 
 Defined cases: a null source counts as the source ``''``; a null or empty text has no
 characters but is drawn like any other; rows that repeat an id get equal numbers of
-copies; a source missing from given weights has weight 0; an empty table gives an
-empty result.
+copies; a source missing from given weights has weight 0; columns of the documents keep their
+names, and ``copy`` and ``rate`` give way to them; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -75,3 +75,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed documents with the columns they came with."""
     return mix(docs).select("document.*")
+
+
+def flat(mixed: DataFrame) -> DataFrame:
+    """Mixed documents as plain columns, then ``copy`` and ``rate``, with underscores added where a document has such a column."""
+    taken = {name.lower() for name in mixed.select("document.*").columns}
+
+    def free(name: str) -> str:
+        return free(f"{name}_") if name in taken else name
+
+    return mixed.select("document.*", *[F.col(name).alias(free(name)) for name in ("copy", "rate")])

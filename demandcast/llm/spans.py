@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +21,30 @@ def listed(spans: list[Span], kinds: list[str]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda s: (s[1], kinds.index(s[0]), s[2])))
 
 
+class Located:
+    """Spans in order of place, to ask about others without comparing each with each."""
+
+    def __init__(self, spans: list[Span]):
+        placed = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in placed]
+        self.furthest = list(accumulate((end for _, end in placed), max))
+        self.nearest = list(accumulate((end for _, end in reversed(placed)), min))[::-1]
+
+    def overlap(self, start: int, end: int) -> bool:
+        """Whether any of the spans shares a character with this one."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.furthest[before - 1] > start
+
+    def within(self, start: int, end: int) -> bool:
+        """Whether any of the spans lies inside this one."""
+        first = bisect_left(self.starts, start)
+        return first < len(self.starts) and self.nearest[first] <= end
+
+
 def apart(found: list[Span], others: list[Span]) -> list[Span]:
     """The spans of ``found`` that overlap none of ``others``."""
-    return [(k, s, e) for k, s, e in found if not any(s < end and start < e for _, start, end in others)]
+    known = Located(others)
+    return [(kind, start, end) for kind, start, end in found if not known.overlap(start, end)]
 
 
 def scan(docs: DataFrame, kinds: list[str], more_kinds: list[str], finder: Callable[[], Callable[[str], tuple[list[Span], list[Span]]]]) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import exact_dedup, line_dedup, near_dedup, quality_rules, source_mix
 from demandcast.llm.components import components
@@ -133,3 +135,22 @@ def test_parities_never_differ_in_more_bits_than_the_sets_do():
         assert not np.bitwise_count(words[i] ^ words[i]).any()
         for j, b in enumerate(sets):
             assert np.bitwise_count(words[i] ^ words[j]).sum() <= len(np.setxor1d(a, b))
+
+
+def test_copies_follow_the_inverted_distribution(spark):
+    rates = spark.createDataFrame([(i, float(rate)) for i, rate in enumerate([0.0, 0.3, 1.0, 7.5, 16.0] * 40)], "doc_id long, rate double")
+    drawn = source_mix.with_distribution(rates).select("rate", source_mix.copies(3).alias("n"), F.expr("(shiftrightunsigned(xxhash64(doc_id, 1, 3L), 11) + 0.5D) * power(2D, -53)").alias("point"))
+    for row in drawn.collect():
+        n, term = 0, math.exp(-row.rate)
+        below = term
+        while row.point >= below:
+            n += 1
+            term *= row.rate / n
+            below += term
+        assert row.n == n
+
+
+def test_columns_of_the_mix_give_way_to_those_of_the_documents(spark):
+    mixed = source_mix.flat(source_mix.mix(frame(spark, rows()), epochs=2))
+    assert mixed.columns == [*(c.split()[0] for c in SCHEMA.split(", ")), "copy_", "rate_"]
+    assert {(r.copy, r.rate) for r in store(mixed, "flat").collect()} == {("c", "r")}

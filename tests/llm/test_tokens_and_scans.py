@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import random
 import re
 import zlib
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from demandcast.llm import packing, private_data, secret_scan, token_counts, token_files
+from demandcast.llm import packing, private_data, secret_scan, spans, token_counts, token_files
 from demandcast.llm.token_ids import encoder, tokenizer_path
 from tests.llm.samples import SCHEMA, frame, rows
 
@@ -195,3 +196,34 @@ def test_scans_and_counts_take_empty_tables(spark):
     for job in (secret_scan.find_secrets, private_data.find_private_data, token_counts.count_tokens, packing.pack_documents):
         assert job(empty).count() == 0
     assert token_files.read_documents(token_files.write_token_files(empty)).count() == 0
+
+
+def test_located_spans_equal_comparing_each_with_each():
+    rng = random.Random(8)
+    made = lambda n: [(rng.choice(private_data.KINDS), start, start + rng.randint(1, 12)) for start in (rng.randint(0, 150) for _ in range(n))]
+    for _ in range(200):
+        found, others = made(12), made(rng.randint(0, 12))
+        meets = lambda a: [o for o in others if a[1] < o[2] and o[1] < a[2]]
+        assert spans.apart(found, others) == [a for a in found if not meets(a)]
+        assert private_data.beyond(found, others) == [
+            a for a in found if a not in others and (not meets(a) or any(k == a[0] and a[1] <= s and e <= a[2] for k, s, e in meets(a)))]
+
+
+def test_plain_private_data_equals_plain_expressions(spark):
+    """The texts are made up from fragments of addresses and numbers."""
+    rng = random.Random(9)
+    parts = ["a", "jo", "@", ".", "-", " ", "+", "(", ")", "1", "49", "255", "256", "4111 1111 1111 1111", "10.0.0.7", "x.org", "é"]
+    texts = [None, "", "jane@example.org " * 20_000, *("".join(rng.choice(parts) for _ in range(rng.randint(1, 60))) for _ in range(1500))]
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and private_data.luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    table = [(i, text, "s", "n", "r", "d", "c") for i, text in enumerate(texts)]
+    found = {r.doc_id: r for r in private_data.find_private_data(frame(spark, table + table[:3])).collect()}
+    for i, text in enumerate(texts):
+        want = [(kind, *m.span()) for kind, (form, holds) in forms.items() for m in re.finditer(form, text or "") if holds(m)]
+        assert found[i].base_sha256 == hashlib.sha256(spans.listed(want, private_data.KINDS).encode()).hexdigest()
+        assert [found[i][f"n_{kind}"] for kind in forms] == [sum(k == kind for k, _, _ in want) for kind in forms]
