@@ -119,9 +119,9 @@ def write_serving(spark: SparkSession, warehouse: str) -> None:
         storage.overwrite_table(spark, src, os.path.join(warehouse, name))
 
 
-def build_marts(spark: SparkSession, base: str, warehouse: str, as_of: dt.datetime) -> DataFrame:
+def build_marts(wh: Warehouse, warehouse: str) -> DataFrame:
     """Staging, the marts, the assertions and (only if all pass) the serving copies."""
-    wh = Warehouse(spark, base, as_of)
+    spark = wh.spark
     built = {
         "staged_admissions": wh.staged_admissions,
         "occupancy_hourly": wh.occupancy_hourly,
@@ -149,7 +149,7 @@ def build_marts(spark: SparkSession, base: str, warehouse: str, as_of: dt.dateti
 
 def daily_mart_build(spark: SparkSession, base: str, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """The daily mart job into a new warehouse folder; returns the assertion report."""
-    return build_marts(spark, base, new_run_dir(spark, "warehouse"), as_of)
+    return build_marts(Warehouse(spark, base, as_of), new_run_dir(spark, "warehouse"))
 
 
 def serving_extracts(spark: SparkSession, base: str) -> DataFrame:

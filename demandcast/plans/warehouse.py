@@ -128,10 +128,10 @@ class OpenedWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, base: str, as_of: dt.datetime, tables: dict[str, DataFrame],
                  raw_filter: dict[str, DataFrame] | None = None):
         super().__init__(spark, base, as_of, raw_filter)
-        self._tables = tables
+        self.tables = tables
         # A cached property reads the instance's own value first.
         vars(self).update({name: df for name, df in tables.items() if name not in loading.FACT_TABLES.values()})
 
     def fact(self, feed: str) -> DataFrame:
-        given = self._tables.get(loading.FACT_TABLES[feed])
+        given = self.tables.get(loading.FACT_TABLES[feed])
         return super().fact(feed) if given is None else given
