@@ -18,13 +18,15 @@ from demandcast.sources import storage
 
 DIMENSIONS = ["dim_diagnosis", "dim_patient", "dim_hospital", "dim_staff"]
 MARTS = ["occupancy_hourly", "er_wait_rolling", "ambulance_by_zone_hour", "admissions_by_diagnosis_month", "forecast_vs_actual"]
+#: The facts as the report names them, with their feeds.
+FACTS = {"admission_facts": "admissions", "er_visit_facts": "er_visits", "dispatch_facts": "dispatch", "utilization_snapshots": "utilization"}
 #: Tables that start with the given rows, and their folders.
 CONTINUED = {"dead_letters": "dead_letter_queue", "model_registry": "model_registry", "predictions": "predictions"}
 
 
 def table_paths(root: str) -> dict[str, str]:
     """Where each table of a warehouse is stored."""
-    facts = {name: name for name in loading.FACT_TABLES.values()}
+    facts = {name: loading.FACT_TABLES[feed] for name, feed in FACTS.items()}
     marts = {name: os.path.join("marts", name) for name in MARTS}
     return {name: os.path.join(root, folder) for name, folder in ({name: name for name in DIMENSIONS} | facts | marts | CONTINUED).items()}
 
@@ -32,8 +34,8 @@ def table_paths(root: str) -> dict[str, str]:
 def open_facts(given: Warehouse, root: str) -> OpenedWarehouse:
     """The warehouse over the dimensions, facts, snapshots and predictions stored below ``root``."""
     spark, path = given.spark, table_paths(root)
-    tables = {loading.FACT_TABLES[feed]: storage.read_months(spark, path[loading.FACT_TABLES[feed]], given.fact(feed).schema) for feed in EVENT_TS}
-    tables["snapshots"] = storage.read_months(spark, path[loading.FACT_TABLES["utilization"]], given.snapshots.schema)
+    tables = {loading.FACT_TABLES[feed]: storage.read_months(spark, path[name], given.fact(feed).schema) for name, feed in FACTS.items() if feed in EVENT_TS}
+    tables["snapshots"] = storage.read_months(spark, path["utilization_snapshots"], given.snapshots.schema)
     tables["hospital_dim"], tables["diagnosis_dim"] = (spark.read.parquet(path[name]) for name in ("dim_hospital", "dim_diagnosis"))
     return OpenedWarehouse(spark, given.base, given.as_of, tables, {"predictions": spark.read.parquet(path["predictions"])})
 
