@@ -22,12 +22,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import config
 from demandcast.functions.time import hour_floor, ts_lit
-from demandcast.functions.numeric import exact_percentile
 from demandcast.operators import loading
 from demandcast.sources import storage
 from demandcast.sources.feeds import schema_of
@@ -136,57 +135,72 @@ class DedupStream:
 class HourlyStream(DedupStream):
     """Dedup plus hourly tumbling-window aggregates that absorb late rows within the delay.
 
-    After each epoch the windows its accepted rows touch are recomputed from
-    all accepted rows of those hours and replace the stored windows, so the
-    aggregate table always equals a batch aggregate over the rows so far.
+    What is kept of an accepted row is its share in a tally: how often each value occurs in a window.  Tallies
+    of different epochs add up, and give exact percentiles too.  They are stored by day of the window and by
+    epoch, so an epoch reads back only the days that its own rows fall in, and a replayed one replaces its own tallies.
     """
 
-    def __init__(self, spark: SparkSession, feed: str, ts: str, root: str, key: str,
-                 accept, aggregate):
+    def __init__(self, spark: SparkSession, feed: str, ts: str, root: str, key: str, accept, tally, aggregate):
         super().__init__(spark, feed, ts, root)
-        self.key, self.accept, self.aggregate = key, accept, aggregate
-
-    def on_emitted(self, emitted: DataFrame, epoch: int) -> None:
-        acc = self.accept(emitted).withColumn("epoch", F.lit(epoch))
-        acc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(
-            self.path("accepted"))
+        self.key, self.accept, self.tally, self.aggregate = key, accept, tally, aggregate
+
+    def known_tallies(self, fresh: DataFrame, epoch: int) -> DataFrame:
+        """The tallies of this and all committed epochs for the windows that this epoch touches."""
+        stored = self.spark.read.schema(fresh.schema).parquet(self.path("tallies"))
+        own = stored.where(F.col("epoch") == epoch)
+        # A few days: rows further behind the watermark than the delay are dropped before.
+        days = [row.day for row in own.select("day").distinct().collect()]
+        done = self.spark.createDataFrame([(epoch,)], "epoch long")
         commits = storage.read_table(self.spark, self.path("commits"))
-        every = self.spark.read.parquet(self.path("accepted"))
         if commits is not None:
-            done = commits.select("epoch").distinct().union(self.spark.createDataFrame([(epoch,)], "epoch long"))
-            every = every.join(done, "epoch", "left_semi")
-        else:
-            every = every.where(F.col("epoch") == epoch)
-        touched = acc.select(hour_floor(self.ts).alias("window_start"), self.key).distinct()
-        rows = every.withColumn("window_start", hour_floor(self.ts)).join(touched, ["window_start", self.key],
-                                                                          "left_semi")
-        fresh = self.aggregate(rows)
+            done = done.union(commits.select("epoch"))
+        touched = own.select(F.col("window_start").alias("_w"), F.col(self.key).alias("_k")).distinct()
+        same = (F.col("window_start") == F.col("_w")) & F.col(self.key).eqNullSafe(F.col("_k"))
+        return stored.where(F.col("day").isin(days)).join(done, "epoch", "left_semi").join(touched, same, "left_semi")
+
+    def on_emitted(self, emitted: DataFrame, epoch: int) -> None:
+        rows = self.accept(emitted).withColumn("window_start", hour_floor(self.ts))
+        fresh = self.tally(rows).select("*", F.date_format("window_start", "yyyy-MM-dd").alias("day"), F.lit(epoch).cast("long").alias("epoch"))
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "epoch").parquet(self.path("tallies"))
+        windows = self.aggregate(self.known_tallies(fresh, epoch))
 
         def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(new.select("window_start", self.key), ["window_start", self.key], "left_anti").unionByName(
-                new)
+            replaced = new.select(F.col("window_start").alias("_w"), F.col(self.key).alias("_k"))
+            same = (F.col("window_start") == F.col("_w")) & F.col(self.key).eqNullSafe(F.col("_k"))
+            return old.join(replaced, same, "left_anti").unionByName(new)
 
-        storage.rewrite_months(self.spark, fresh, self.path("windows"), "window_start", merge)
+        storage.rewrite_months(self.spark, windows, self.path("windows"), "window_start", merge)
 
     def windows(self) -> DataFrame:
         return self.spark.read.parquet(self.path("windows")).drop(storage.MONTH)
 
 
-def er_wait_windows(rows: DataFrame) -> DataFrame:
+def _mean_and_p90(value: str, name: str) -> list[Column]:
+    """Mean and exact p90 of a value that occurs ``n`` times in each tally."""
+    seen = F.when(F.col(value).isNotNull(), F.col("n"))
+    return [F.try_divide(F.sum(F.col(value).cast("double") * F.col("n")), F.sum(seen)).alias(f"avg_{name}"),
+            F.percentile(F.col(value).cast("double"), F.lit(0.9), F.col("n")).alias(f"p90_{name}")]
+
+
+def er_wait_tallies(rows: DataFrame) -> DataFrame:
+    """How often each capped wait occurs per hour and hospital."""
+    return rows.groupBy("window_start", "hospital_id", "wait_minutes").agg(F.count(F.lit(1)).alias("n"))
+
+
+def er_wait_windows(tallies: DataFrame) -> DataFrame:
     """Per hour and hospital: count, mean and exact p90 of the capped wait."""
-    return rows.groupBy("window_start", "hospital_id").agg(
-        F.count(F.lit(1)).alias("visit_count"),
-        F.avg(F.col("wait_minutes").cast("double")).alias("avg_wait_minutes"),
-        exact_percentile("wait_minutes", 0.9).alias("p90_wait_minutes"),
-    )
+    return tallies.groupBy("window_start", "hospital_id").agg(F.sum("n").alias("visit_count"), *_mean_and_p90("wait_minutes", "wait_minutes"))
+
+
+def ambulance_tallies(rows: DataFrame) -> DataFrame:
+    """How often each response time occurs per hour and zone, with the weather at these dispatches summed."""
+    return rows.groupBy("window_start", "zone", "response_minutes").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("temp_c").cast("double")).alias("temp_c"), F.count("temp_c").alias("n_temp"),
+        F.sum(F.col("precip_mm").cast("double")).alias("precip_mm"))
 
 
-def ambulance_windows(rows: DataFrame) -> DataFrame:
+def ambulance_windows(tallies: DataFrame) -> DataFrame:
     """Per hour and zone: count, mean and p90 response, mean temperature, summed rain."""
-    return rows.groupBy("window_start", "zone").agg(
-        F.count(F.lit(1)).alias("dispatch_count"),
-        F.avg(F.col("response_minutes").cast("double")).alias("avg_response_minutes"),
-        exact_percentile("response_minutes", 0.9).alias("p90_response_minutes"),
-        F.avg(F.col("temp_c").cast("double")).alias("avg_temp_c"),
-        F.sum(F.col("precip_mm").cast("double")).alias("total_precip_mm"),
-    )
+    return tallies.groupBy("window_start", "zone").agg(
+        F.sum("n").alias("dispatch_count"), *_mean_and_p90("response_minutes", "response_minutes"),
+        F.try_divide(F.sum("temp_c"), F.sum("n_temp")).alias("avg_temp_c"), F.sum("precip_mm").alias("total_precip_mm"))
