@@ -129,3 +129,10 @@ def test_rejected_reasons_sorted_and_named(spark, sf01):
     assert rej
     for r in rej:
         assert r.reasons == sorted(set(r.reasons)) and set(r.reasons) <= allowed and r.reasons
+
+
+def test_landed_rows_are_read_whole_once(spark, sf001):
+    rows, _ = Warehouse(spark, sf001).classified("er_visits")
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "wait_minutes" in line for line in final.splitlines()) == 1
