@@ -12,7 +12,7 @@ from demandcast import config
 from demandcast.operators import loading, marts
 from demandcast.operators.readmissions import readmission_flags
 from demandcast.plans import jobs, reporting, series, stored
-from demandcast.plans.warehouse import Warehouse
+from demandcast.plans.warehouse import Warehouse, with_stored_facts
 from demandcast.session import new_run_dir
 from demandcast.sources import landing_index, storage
 from demandcast.sources.feeds import append_raw, read_feed
@@ -111,3 +111,10 @@ def test_promotion_leaves_one_active_version_a_model(spark, sf001):
     decided = {r.model_name: r.active_version for r in series.promote_models(spark, sf001, root=root).collect()}
     active = spark.read.parquet(os.path.join(root, "model_registry")).where("is_active").collect()
     assert {r.model_name: r.version for r in active} == decided and len(active) == len(decided)
+
+
+def test_marts_over_stored_facts_leave_the_feeds_unread(spark, sf001):
+    given = Warehouse(spark, sf001)
+    wh = with_stored_facts(given, new_run_dir(spark, "test-facts"))
+    assert not any("er_visits.parquet" in file for file in wh.er_wait_rolling.inputFiles())
+    assert _same(wh.er_wait_rolling, given.er_wait_rolling)
