@@ -3,14 +3,15 @@
 Such a tokenizer never merges across the start of a run of blanks, nor before the
 last space of one.  A text can therefore be cut at its spaces and each piece, with
 the space before it, has the same ids wherever it stands.  Only texts with a space
-between two blanks, or with the name of a special token, are encoded whole.  The parts of a piece go to the tokenizer's merge
-table directly, once for every word.
+between two blanks, or with the name of a special token, are encoded whole.  A piece falls into runs of letters,
+digits, other signs and blanks, which go to the tokenizer's merge table directly, once for every word.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -23,9 +24,11 @@ BPE_FILE = "byte_bpe_50k.json"
 REMEMBERED, LONGEST = 800_000, 40
 
 BLANK_SPACE_BLANK = re.compile(r"\s \s")
-PUNCTUATION = ",.;:!?"
-#: Later characters may be classed differently by different Unicode versions; their texts are left to the tokenizer.
-LAST_LATIN = "\u024f"
+#: Letters and digits up to U+024F.  Later characters may be classed differently by different Unicode versions; their pieces are left to the tokenizer.
+ALPHABET, DIGITS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+LATIN = re.compile("[\t\n\r!-~\u00a1-\u024f]*")
+#: The runs within which such a tokenizer merges.
+RUNS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{ALPHABET}]+| ?[{DIGITS}]+| ?[^\s{ALPHABET}{DIGITS}]+|\s+(?!\S)|\s+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -44,7 +47,7 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Maps a piece of text to the little-endian 32-bit ids it has after a space; remembers words and the punctuation after them."""
+    """Maps a piece of text to the little-endian 32-bit ids it has after a space; remembers words and the signs after them."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -62,18 +65,18 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        core = piece.rstrip(PUNCTUATION)
-        if core.isalpha() and max(core) <= LAST_LATIN and len(piece) <= LONGEST:
-            ids = self._merged(" " + piece) if core == piece else self[core] + self.part(piece[len(core):])
+        if not LATIN.fullmatch(piece):
+            return self.whole(" " + piece)
+        core = piece.rstrip(string.punctuation)
+        if core and not core.isalpha():
+            first, *rest = RUNS.findall(" " + piece)
+            return (self[first[1:]] if first[1:].isalpha() else self.part(first)) + b"".join(map(self.part, rest))
+        ids = self[core] + self.part(piece[len(core):]) if core and core != piece else self._merged(" " + piece)
+        if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = ids
-            return ids
-        line, newline, rest = piece.partition("\n")
-        core = rest.rstrip(PUNCTUATION)
-        if core.isalpha() and max(core) <= LAST_LATIN and line and not line[-1].isspace():
-            return self[line] + self.part(newline) + self.part(core) + self.part(rest[len(core):])
-        return self.whole(" " + piece)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""

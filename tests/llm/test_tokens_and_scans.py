@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from demandcast.llm import packing, private_data, secret_scan, spans, token_counts, token_files
-from demandcast.llm.token_ids import encoder, tokenizer_path
+from demandcast.llm.token_ids import Encoder, encoder, tokenizer_path
 from tests.llm.samples import SCHEMA, frame, rows
 
 
@@ -33,6 +33,15 @@ def test_remembered_words_give_the_tokenizers_ids():
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_only_a_texts_first_word_is_left_to_the_whole_tokenizer(monkeypatch):
+    encode, asked = Encoder(tokenizer_path()), []
+    whole = encode.whole
+    monkeypatch.setattr(encode, "whole", lambda text: asked.append(text) or whole(text))
+    text = "so that*** | 12% of.\nThe été's it's ''; x²"
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert asked == ["so"]
+
+
 def test_packed_pieces_cover_every_document_once(spark):
     docs, pieces, sequences = rows(), collections.defaultdict(list), collections.defaultdict(list)
     for r in packing.pack_documents(frame(spark, docs)).collect():
