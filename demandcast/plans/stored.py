@@ -21,7 +21,7 @@ from demandcast.operators import loading, marts
 from demandcast.operators.readmissions import readmission_flags as flags
 from demandcast.plans import jobs
 from demandcast.plans.loads import late_arrival_letters
-from demandcast.plans.warehouse import EVENT_TS, Warehouse
+from demandcast.plans.warehouse import EVENT_TS, Warehouse, with_stored_loads
 from demandcast.session import new_run_dir
 from demandcast.sources import storage
 from demandcast.sources.landing_index import FEED_TIMES, recent_rows
@@ -124,11 +124,11 @@ CORRECTED = {"er_visits": ("er_wait_rolling", "hour_bucket", "hospital_id", "vis
 
 def store_loads(spark: SparkSession, base: str, root: str, as_of: dt.datetime) -> None:
     """Store the three event facts, the marts over them and the late rows that the loads set aside."""
-    wh, stored = Warehouse(spark, base, as_of), StoredMarts(spark, root)
+    wh, stored = with_stored_loads(Warehouse(spark, base, as_of), new_run_dir(spark, "loads")), StoredMarts(spark, root)
     for feed, ts in EVENT_TS.items():
         storage.replace_changed_months(spark, wh.fact(feed), os.path.join(root, loading.FACT_TABLES[feed]), ts)
         stored.write(CORRECTED[feed][0], getattr(wh, CORRECTED[feed][0]))
-    landed = [wh.classified(feed)[1].select(F.lit(feed).alias("source_table"), "batch_id", "batch_first_landed") for feed in EVENT_TS]
+    landed = [loading.batch_table(wh.raw(feed)).select(F.lit(feed).alias("source_table"), "batch_id", "batch_first_landed") for feed in EVENT_TS]
     letters = late_arrival_letters(wh).join(landed[0].unionByName(landed[1]).unionByName(landed[2]), ["source_table", "batch_id"])
     storage.overwrite_table(spark, letters, os.path.join(root, "late_arrivals"))
 

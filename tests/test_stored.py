@@ -12,7 +12,7 @@ from demandcast import config
 from demandcast.operators import loading, marts
 from demandcast.operators.readmissions import readmission_flags
 from demandcast.plans import jobs, reporting, series, stored
-from demandcast.plans.warehouse import Warehouse, with_stored_facts
+from demandcast.plans.warehouse import Warehouse, with_stored_facts, with_stored_loads
 from demandcast.session import new_run_dir
 from demandcast.sources import landing_index, storage
 from demandcast.sources.feeds import append_raw, read_feed
@@ -118,3 +118,22 @@ def test_marts_over_stored_facts_leave_the_feeds_unread(spark, sf001):
     wh = with_stored_facts(given, new_run_dir(spark, "test-facts"))
     assert not any("er_visits.parquet" in file for file in wh.er_wait_rolling.inputFiles())
     assert _same(wh.er_wait_rolling, given.er_wait_rolling)
+
+
+def test_late_rows_and_marts_over_stored_loads_leave_the_feeds_unread(spark, sf001):
+    given = Warehouse(spark, sf001)
+    wh = with_stored_loads(given, new_run_dir(spark, "test-loads"))
+    for table in (wh.fact("dispatch"), wh.er_wait_rolling, stored.late_arrival_letters(wh)):
+        assert not any("er_visits.parquet" in file or "dispatch.parquet" in file for file in table.inputFiles())
+    assert _same(stored.late_arrival_letters(wh), stored.late_arrival_letters(given))
+
+
+def test_a_new_monthly_table_is_written_once(spark, monkeypatch):
+    monkeypatch.setattr(storage, "_month_digests", lambda table: 1 / 0)
+    path = os.path.join(new_run_dir(spark, "test-months"), "table")
+    os.makedirs(os.path.dirname(path).removeprefix("file:"))
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, 5), 1), (None, 2)], "ts timestamp, n int")
+    assert storage.replace_changed_months(spark, rows.where("n > 2"), path, "ts") == [] and not storage.path_exists(spark, path)
+    assert storage.replace_changed_months(spark, rows, path, "ts") == ["2025-01"]
+    assert [(r.n, r[storage.MONTH]) for r in spark.read.parquet(path).collect()] == [(1, "2025-01")]
+    assert os.listdir(os.path.dirname(path).removeprefix("file:")) == ["table"]
