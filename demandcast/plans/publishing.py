@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import privacy
 from demandcast.plans.registers import patient_key
-from demandcast.plans.warehouse import Warehouse
+from demandcast.plans.warehouse import Warehouse, with_stored_facts
 from demandcast.session import new_run_dir
 from demandcast.sources import storage
 
@@ -63,4 +63,5 @@ def publish(areas: dict[str, dict[str, DataFrame]], root: str, region: str | Non
 
 def scope_columns(spark: SparkSession, base: str, region: str | None = "north", key: bytes | str | None = None) -> DataFrame:
     """Publish the warehouse to its three roles in a new folder and report every copy."""
-    return publish(areas_of(Warehouse(spark, base), patient_key(key)), new_run_dir(spark, "published"), region)
+    wh = with_stored_facts(Warehouse(spark, base), new_run_dir(spark, "facts"))
+    return publish(areas_of(wh, patient_key(key)), new_run_dir(spark, "published"), region)

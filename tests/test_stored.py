@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast import config
 from demandcast.operators import loading, marts
 from demandcast.operators.readmissions import readmission_flags
-from demandcast.plans import jobs, reporting, series, stored
+from demandcast.plans import jobs, publishing, reporting, series, stored
 from demandcast.plans.warehouse import Warehouse, with_stored_facts, with_stored_loads
 from demandcast.session import new_run_dir
 from demandcast.sources import landing_index, storage
@@ -137,3 +137,9 @@ def test_a_new_monthly_table_is_written_once(spark, monkeypatch):
     assert storage.replace_changed_months(spark, rows, path, "ts") == ["2025-01"]
     assert [(r.n, r[storage.MONTH]) for r in spark.read.parquet(path).collect()] == [(1, "2025-01")]
     assert os.listdir(os.path.dirname(path).removeprefix("file:")) == ["table"]
+
+
+def test_published_marts_are_made_from_stored_facts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(publishing, "publish", lambda areas, root, region: areas)
+    areas = publishing.scope_columns(spark, sf001, key="0" * 32)
+    assert not any("er_visits.parquet" in file for file in areas["marts"]["er_wait_rolling"].inputFiles())
