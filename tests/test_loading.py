@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import loading
 from demandcast.plans import loads
 from demandcast.plans.warehouse import Warehouse
+from demandcast.sources.feeds import schema_of
 
 UTC = dt.timezone.utc
 W0 = pd.Timestamp("2024-01-01", tz="UTC")
@@ -136,3 +138,20 @@ def test_landed_rows_are_read_whole_once(spark, sf001):
     rows.collect()
     final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "wait_minutes" in line for line in final.splitlines()) == 1
+
+
+def test_a_feed_is_shuffled_whole_only_once(spark):
+    """Copies and identities are settled in one partitioning, and the patient register is not broadcast."""
+    at = dt.datetime(2025, 3, 1, 8, tzinfo=UTC)
+    later = at + dt.timedelta(hours=1)
+    # Visits made up for the test: two copies (zero and negative zero are alike), a correction, an unknown patient, no patient.
+    visits = [("a", "b1", at, "h", "p", 3, 0.0, at), ("a", "b1", at, "h", "p", 3, -0.0, at), ("a", "b2", at, "h", "p", 3, 9.0, later),
+              ("c", "b1", at, "h", "q", 3, 5.0, at), ("d", "b1", at, "h", None, 3, 5.0, at)]
+    raw = spark.createDataFrame(visits, schema_of("er_visits")).repartition(3)
+    lookups = loading.Lookups(spark.createDataFrame([("h",)], "hospital_id string"), spark.createDataFrame([("p",), ("p",)], "patient_pseudo_id string"))
+    rows, _ = loading.classify_events(raw, "er_visits", "arrival_ts", lookups)
+    got = {(r.source_record_id, r.batch_id): (r.copies, r.n_loaded, r.n_repeated, r.n_rejected, r.reasons) for r in rows.collect()}
+    assert got == {("a", "b1"): (2, 1, 1, 0, []), ("a", "b2"): (1, 0, 1, 0, []),
+                   ("c", "b1"): (1, 0, 0, 1, ["unknown_patient"]), ("d", "b1"): (1, 0, 0, 1, ["unknown_patient"])}
+    plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*wait_minutes", plan)
