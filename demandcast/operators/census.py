@@ -31,20 +31,22 @@ def inpatient_census(admissions: DataFrame, snapshots: DataFrame, as_of: dt.date
     """Stays in the house at each full hour before ``as_of``, beside the reported occupied beds.
 
     A stay is in the house from its admission until just before its discharge, or on and on without one.  Stays are
-    not spread over their hours: arrivals and departures are summed per unit and hour first, and the
-    running totals of a unit are then carried over the hours between two changes.
+    not spread over their hours: arrivals, departures and reports are put together per unit and hour first, and the
+    running totals of a unit are then carried over the hours up to the next of them.  These hours are neither sorted nor
+    grouped any more, so a task's memory does not grow with them.
     """
     last = _hour_ceil(ts_lit(as_of))
     stays = admissions.select(*UNIT, "source_record_id", "discharge_ts", _hour_ceil("admit_ts").alias("begin"),
                               F.least(F.coalesce(_hour_ceil("discharge_ts"), last), last).alias("end")).where(F.col("begin") < F.col("end"))
-    changes = _changes(stays, "anyone").unionByName(_changes(stays.where("discharge_ts is not null"), "closed"), allowMissingColumns=True)
-    changes = changes.groupBy(*UNIT, "hour").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("anyone", "closed")])
-    by_hour = Window.partitionBy(*UNIT).orderBy("hour")
-    levels = changes.select(*UNIT, "hour", F.lead("hour").over(by_hour).alias("next"), *[F.sum(c).over(by_hour).alias(c) for c in ("anyone", "closed")])
-    census = levels.where("anyone > 0").select(
-        F.explode(F.sequence("hour", F.col("next") - F.lit(HOUR), F.lit(HOUR))).alias("hour_bucket"), *UNIT, F.col("closed").alias("inpatients"),
-        (F.col("anyone") - F.col("closed")).alias("open_stays"), F.lit(None).cast("int").alias("beds_occupied"))
     beds = snapshots.where((F.col("snapshot_ts") < ts_lit(as_of)) & (F.col("snapshot_ts") == hour_floor("snapshot_ts"))).select(
-        F.col("snapshot_ts").alias("hour_bucket"), *UNIT, F.lit(0).cast("long").alias("inpatients"), F.lit(0).cast("long").alias("open_stays"), "beds_occupied")
-    return census.unionByName(beds).groupBy("hour_bucket", *UNIT).agg(
-        F.sum("inpatients").alias("inpatients"), F.sum("open_stays").alias("open_stays"), F.max("beds_occupied").alias("beds_occupied"))
+        *UNIT, F.col("snapshot_ts").alias("hour"), F.lit(True).alias("reported"), "beds_occupied")
+    marks = _changes(stays, "anyone").unionByName(_changes(stays.where("discharge_ts is not null"), "closed"), allowMissingColumns=True)
+    marks = marks.unionByName(beds, allowMissingColumns=True).groupBy(*UNIT, "hour").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("anyone", "closed")], F.max("reported").alias("reported"), F.max("beds_occupied").alias("beds_occupied"))
+    by_hour = Window.partitionBy(*UNIT).orderBy("hour")
+    levels = marks.select(*UNIT, "hour", F.lead("hour").over(by_hour).alias("next"), *[F.sum(c).over(by_hour).alias(c) for c in ("anyone", "closed")], "reported", "beds_occupied")
+    # An empty unit has a row only where beds were reported; the last stay of a unit ends before its last mark.
+    hours = F.when(F.col("anyone") > 0, F.sequence("hour", F.col("next") - F.lit(HOUR), F.lit(HOUR))).otherwise(F.array("hour"))
+    return levels.where("anyone > 0 or reported").select("*", F.explode(hours).alias("hour_bucket")).select(
+        "hour_bucket", *UNIT, F.col("closed").alias("inpatients"), (F.col("anyone") - F.col("closed")).alias("open_stays"),
+        F.when(F.col("hour_bucket") == F.col("hour"), F.col("beds_occupied")).alias("beds_occupied"))

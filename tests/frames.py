@@ -65,3 +65,10 @@ def spark_rows(sdf) -> pd.DataFrame:
     """Collect a Spark frame as pandas with timestamps as UTC-aware values."""
     rows = sdf.collect()
     return pd.DataFrame([r.asDict() for r in rows], columns=sdf.columns)
+
+
+def operators_above(df, name: str) -> str:
+    """The part of a frame's physical plan that works on what its last operator of this name gives."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert name in plan
+    return plan.split(name)[0]

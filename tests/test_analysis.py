@@ -17,6 +17,8 @@ from demandcast.plans import backtests, publishing
 from demandcast.plans.warehouse import OpenedWarehouse, Warehouse
 from demandcast.session import new_run_dir
 
+from tests.frames import operators_above
+
 UTC = dt.timezone.utc
 START, HOUR = dt.datetime(2025, 1, 1), dt.timedelta(hours=1)
 
@@ -45,6 +47,14 @@ def test_census_equals_brute_force(spark):
     assert inpatient_census(facts.limit(0), snapshots.limit(0), as_of.replace(tzinfo=UTC)).isEmpty()
 
 
+def test_census_neither_groups_nor_sorts_the_hours_of_a_stay(spark):
+    facts = spark.createDataFrame([("r", START, "a", "ICU", None)], "source_record_id string, admit_ts timestamp, hospital_id string, department_id string, discharge_ts timestamp")
+    snapshots = spark.createDataFrame([(START + HOUR, "a", "ICU", None)], "snapshot_ts timestamp, hospital_id string, department_id string, beds_occupied int")
+    found = inpatient_census(facts, snapshots, (START + 1000 * HOUR).replace(tzinfo=UTC))
+    assert "Aggregate" not in operators_above(found, "Generate") and "Sort" not in operators_above(found, "Generate")
+    assert found.count() == 1000
+
+
 def test_weather_effect_equals_brute_force(spark):
     rng = random.Random(3)
     weather = [(START + i * HOUR, rng.choice([None, -3.0, 0.0, 8.0, 9.0]), rng.choice([0.0, 0.0, 5.0, 6.5])) for i in range(24 * 40)]
