@@ -18,6 +18,8 @@ from demandcast.operators import marts, privacy
 from demandcast.operators import timeseries as tsx
 from demandcast.operators.quality import Rule, validate
 
+from tests.frames import operators_above
+
 UTC = dt.timezone.utc
 
 
@@ -102,6 +104,26 @@ def test_interpolation_fills_three_points_of_a_gap(spark):
     assert out[8:] == [6.0, 6.0, 6.0, None]
 
 
+def test_gaps_are_filled_before_and_after_the_grid_is_made(spark):
+    base = dt.datetime(2025, 1, 1)
+    known = {0: 1.0, 1: 3.0, 3: 5.0, 9: 11.0, 10: None, 14: 0.0, 15: None, 17: None}
+    df = spark.createDataFrame([("e", base + dt.timedelta(hours=i), y) for i, y in known.items()], "entity string, ts timestamp, y double")
+    first = tsx.hourly_grid(tsx.interpolate_gaps(df)).orderBy("ts").collect()
+    last = tsx.interpolate_gaps(tsx.hourly_grid(df)).orderBy("ts").collect()
+    assert [(r.ts, r.y) for r in first] == [(r.ts, r.y) for r in last]
+    assert [r.y for r in first][:10] == [1.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, None, None, 11.0] and len(first) == 18
+
+
+def test_holdout_is_told_without_sorting_the_grid(spark):
+    base = dt.datetime(2025, 1, 1)
+    df = spark.createDataFrame([("e", base, 1.0), ("e", base + dt.timedelta(hours=99), 4.0), ("f", base, 1.0)], "entity string, ts timestamp, y double")
+    grid = tsx.hourly_grid(df, ends=True)
+    flagged = tsx.train_flag_by_fraction(grid, 0.85, ends=True)
+    assert "Sort" not in operators_above(flagged, "Generate") and "Window" not in operators_above(flagged, "Generate")
+    told = lambda rows: sorted((r.entity, r.ts, r.is_train) for r in rows.collect())
+    assert told(flagged) == told(tsx.train_flag_by_fraction(grid, 0.85)) and flagged.where("is_train").count() == 85
+
+
 def test_hourly_grid_fills_forward(spark):
     base = dt.datetime(2025, 1, 1)
     df = spark.createDataFrame([("e", base, 1.0), ("e", base + dt.timedelta(hours=3), 4.0)],
