@@ -155,3 +155,18 @@ def test_a_feed_is_shuffled_whole_only_once(spark):
                    ("c", "b1"): (1, 0, 0, 1, ["unknown_patient"]), ("d", "b1"): (1, 0, 0, 1, ["unknown_patient"])}
     plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\([^)]*wait_minutes", plan)
+
+
+def test_mark_after_the_last_batch_follows_from_the_stored_rows(spark):
+    """Late, future, repeated and invalid rows leave the same mark as the classification itself."""
+    at = dt.datetime(2025, 3, 9, 8, tzinfo=UTC)
+    day = dt.timedelta(days=1)
+    # Visits made up for the test: a current one, one ahead of its landing, a late batch, a repeat, an invalid wait.
+    visits = [("a", "b1", at, "h", "p", 3, 1.0, at), ("b", "b2", at + 9 * day, "h", "p", 3, 1.0, at + day), ("c", "b3", at - 5 * day, "h", "p", 3, 1.0, at + 2 * day),
+              ("a", "b4", at, "h", "p", 3, 2.0, at + 3 * day), ("d", "b5", at + 4 * day, "h", "p", 3, -1.0, at + 4 * day)]
+    for n in (0, 3, 5):
+        raw = spark.createDataFrame(visits[:n], schema_of("er_visits"))
+        rows, marks = loading.classify_events(raw, "er_visits", "arrival_ts", loading.Lookups())
+        start = dt.datetime(2025, 3, 1, tzinfo=UTC)
+        want = max([start, *(r.watermark_after.replace(tzinfo=UTC) for r in marks.collect())])
+        assert loading.high_water(rows, "arrival_ts", start).first()[0].replace(tzinfo=UTC) == want
